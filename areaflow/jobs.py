@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from areaflow.plans import comparison, movement, sales
+from areaflow.plans import answers, comparison, movement, sales
 from areaflow.session import new_run_dir
 from areaflow.sources.tables import read_table
 
@@ -148,3 +148,65 @@ def movement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comparison.movement_report(
         spark, _flows(spark, tables_dir), _trades(spark, tables_dir), _districts(spark, tables_dir),
         new_run_dir(spark, "movement-report"))
+
+
+# Raw answers: audits, extraction, conformance ------------------------------------------
+
+def _moves_raw(spark: SparkSession, d: str) -> DataFrame:
+    return read_table(spark, d, "move_responses")
+
+
+def _trades_raw(spark: SparkSession, d: str) -> DataFrame:
+    return read_table(spark, d, "trade_responses")
+
+
+def flow_response_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answers.flow_response_audit(_moves_raw(spark, tables_dir))
+
+
+def move_item_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answers.move_item_extract(_moves_raw(spark, tables_dir))
+
+
+def flow_rows_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answers.flow_rows_conform(_moves_raw(spark, tables_dir))
+
+
+def flow_missing_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answers.flow_missing_requests(_moves_raw(spark, tables_dir))
+
+
+def flow_item_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answers.flow_item_key_conflicts(_moves_raw(spark, tables_dir))
+
+
+def flow_load_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answers.flow_load_changes(_moves_raw(spark, tables_dir), _flows(spark, tables_dir))
+
+
+def trade_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answers.trade_count_audit(_trades_raw(spark, tables_dir))
+
+
+def trade_item_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answers.trade_item_extract(_trades_raw(spark, tables_dir))
+
+
+def trade_rows_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answers.trade_rows_conform(_trades_raw(spark, tables_dir))
+
+
+def trade_refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answers.trade_refetch_plan(_trades_raw(spark, tables_dir))
+
+
+def trade_month_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answers.trade_month_completeness(_trades_raw(spark, tables_dir))
+
+
+def trade_price_by_district_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answers.trade_price_by_district_year(_trades_raw(spark, tables_dir), _districts(spark, tables_dir))
+
+
+def trade_price_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answers.trade_price_percentiles_approx(_trades_raw(spark, tables_dir))
