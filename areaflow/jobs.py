@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from areaflow.plans import answers, comparison, movement, sales
+from areaflow.plans import answers, catalog, comparison, ingest, movement, reports, requests, sales
 from areaflow.session import new_run_dir
-from areaflow.sources.tables import read_table
+from areaflow.sources.tables import read_table, table_path
 
 
 def _flows(spark: SparkSession, d: str) -> DataFrame:
@@ -210,3 +210,91 @@ def trade_price_by_district_year(spark: SparkSession, tables_dir: str) -> DataFr
 
 def trade_price_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answers.trade_price_percentiles_approx(_trades_raw(spark, tables_dir))
+
+
+# District dimension and request plans --------------------------------------------------
+
+def district_name_to_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    districts = _districts(spark, tables_dir)
+    requests.district_code_conflicts(districts).write.parquet(
+        f"{new_run_dir(spark, 'district-conflicts')}/conflicts")
+    return requests.district_name_to_code(districts)
+
+
+def district_code_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.load_districts(spark, _districts(spark, tables_dir), new_run_dir(spark, "district-load"))
+
+
+def flow_request_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.flow_request_grid(spark, _districts(spark, tables_dir))
+
+
+def trade_request_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.trade_request_grid(spark, _districts(spark, tables_dir))
+
+
+# Monthly units-sold reports ------------------------------------------------------------
+
+def _lines(spark: SparkSession, d: str) -> DataFrame:
+    return read_table(spark, d, "unit_report_lines")
+
+
+def unit_report_unpivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.unit_report_unpivot(_lines(spark, tables_dir))
+
+
+def unit_report_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.load_monthly_units(spark, _lines(spark, tables_dir), new_run_dir(spark, "units-load"))
+
+
+def unit_report_subtotal_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.unit_report_subtotal_check(_lines(spark, tables_dir))
+
+
+def top_unit_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_unit_districts(_lines(spark, tables_dir))
+
+
+def unit_report_district_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.unit_report_district_gaps(
+        _lines(spark, tables_dir), _districts(spark, tables_dir), _flows(spark, tables_dir))
+
+
+def monthly_units_vs_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_units_vs_trades(
+        _lines(spark, tables_dir), _trades(spark, tables_dir), _districts(spark, tables_dir))
+
+
+def table_column_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.table_column_report(
+        spark, _flows(spark, tables_dir), _trades(spark, tables_dir),
+        reports.monthly_units(_lines(spark, tables_dir)), _districts(spark, tables_dir))
+
+
+# Loads ---------------------------------------------------------------------------------
+
+def flow_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run_dir = new_run_dir(spark, "flow-load")
+    return ingest.load_flows(spark, _moves_raw(spark, tables_dir),
+                             [table_path(tables_dir, "population_flow")], run_dir).table
+
+
+def flow_ingest_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A flow load stopped after its first month, then started again on the same folder."""
+    run_dir = new_run_dir(spark, "flow-load")
+    base = [table_path(tables_dir, "population_flow")]
+    answers_ = _moves_raw(spark, tables_dir)
+    ingest.load_flows(spark, answers_, base, run_dir, max_portions=1)
+    return ingest.load_flows(spark, answers_, base, run_dir).table
+
+
+def trade_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.load_sales(spark, _trades_raw(spark, tables_dir), _trades(spark, tables_dir),
+                             new_run_dir(spark, "sales-load")).table
+
+
+def trade_ingest_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales load run twice over the same answers on the same stored table."""
+    run_dir = new_run_dir(spark, "sales-load")
+    ingest.load_sales(spark, _trades_raw(spark, tables_dir), _trades(spark, tables_dir), run_dir)
+    return ingest.load_sales(spark, _trades_raw(spark, tables_dir), _trades(spark, tables_dir), run_dir).table

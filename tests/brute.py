@@ -186,3 +186,47 @@ def trade_conform(item: dict) -> tuple:
     deal_date = f"{y}{mi:02d}" if good else None
     return (item["response_id"], item["item_no"], item["apt_name"], item["build_year"], deal_date,
             item["floor"], item["district_code"], reason)
+
+
+FLOW_KEY = ["date", "from_province", "to_province", "from_district", "to_district"]
+
+
+def flow_ingest(flows: pd.DataFrame, answers: pd.DataFrame) -> list[tuple]:
+    """population_flow plus, per absent key, the first accepted item (fetched_at, response_id, item_no)."""
+    best = {}
+    for item in flow_items(answers):
+        row = flow_conform(item)
+        if row[-1] is not None:
+            continue
+        key = row[2:7]
+        rank = (item["fetched_at"], item["response_id"], item["item_no"])
+        if key not in best or rank < best[key][0]:
+            best[key] = (rank, row[7:10])
+    stored = [tuple(None if _nan(v) else v for v in r) for r in flows.itertuples(index=False)]
+    keys = {r[:5] for r in stored}
+    added = [k + v for k, (_, v) in best.items() if k not in keys]
+    return stored + added
+
+
+def trade_ingest(trades: pd.DataFrame, answers: pd.DataFrame) -> list[tuple]:
+    """Multiset of (apt_name, build_year, deal_date, floor, district_code) after one sales load."""
+    chosen = {}
+    for r in answers.itertuples():
+        st, declared, parsed, _ = trade_status(r)
+        if st != "ok" or parsed < declared:
+            continue
+        unit = (r.lawd_cd, r.deal_ymd)
+        rank = (r.fetched_at, r.response_id)
+        if unit not in chosen or rank > chosen[unit]:
+            chosen[unit] = rank
+    keep_ids = {rid for _, rid in chosen.values()}
+    rows = []
+    for t in trades.itertuples():
+        if (t.district_code, t.deal_date) in chosen:
+            continue
+        rows.append((t.apt_name, t.build_year, t.deal_date, t.floor, t.district_code))
+    for item in trade_items(answers[answers.response_id.isin(keep_ids)]):
+        c = trade_conform(item)
+        if c[-1] is None:
+            rows.append((c[2], c[3], c[4], c[5], c[6]))
+    return [tuple(None if _nan(v) else v for v in r) for r in rows]
