@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areaflow.plans import answers, catalog, comparison, ingest, movement, reports, requests, sales
 from areaflow.session import new_run_dir
+from areaflow.streaming import answer_loads
 from areaflow.sources.tables import read_table, table_path
 
 
@@ -298,3 +299,17 @@ def trade_ingest_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "sales-load")
     ingest.load_sales(spark, _trades_raw(spark, tables_dir), _trades(spark, tables_dir), run_dir)
     return ingest.load_sales(spark, _trades_raw(spark, tables_dir), _trades(spark, tables_dir), run_dir).table
+
+
+# Streaming loads -----------------------------------------------------------------------
+
+def flow_response_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answer_loads.stream_flow_answers(
+        spark, table_path(tables_dir, "move_responses"), [table_path(tables_dir, "population_flow")],
+        new_run_dir(spark, "flow-stream"))
+
+
+def trade_response_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answer_loads.stream_trade_answers(
+        spark, table_path(tables_dir, "trade_responses"), _trades(spark, tables_dir),
+        new_run_dir(spark, "sales-stream"))
