@@ -230,3 +230,45 @@ def trade_ingest(trades: pd.DataFrame, answers: pd.DataFrame) -> list[tuple]:
         if c[-1] is None:
             rows.append((c[2], c[3], c[4], c[5], c[6]))
     return [tuple(None if _nan(v) else v for v in r) for r in rows]
+
+
+def csv_rows(lines: pd.DataFrame):
+    """(file_name, line_no, fields) of every report line, parsed with the csv module."""
+    import csv
+    for r in lines.sort_values(["file_name", "line_no"]).itertuples():
+        text = r.line[1:] if r.line.startswith("\ufeff") else r.line
+        yield r.file_name, r.line_no, next(csv.reader([text]))
+
+
+def unit_unpivot(lines: pd.DataFrame) -> list[tuple]:
+    headers, out = {}, []
+    for f, n, fields in csv_rows(lines):
+        if n == 1:
+            headers[f] = fields
+    for f, n, fields in csv_rows(lines):
+        h = headers.get(f)
+        if n == 1 or h is None:
+            continue
+        second = fields[1].strip() if len(fields) > 1 else None
+        if second in ("소계", h[1].strip()):
+            continue
+        for i, label in enumerate(h[2:], start=2):
+            m = re.fullmatch(r"\s*([0-9]{4})\.\s*([0-9]{1,2})\s*", label)
+            month = int(m.group(1)) * 100 + int(m.group(2)) if m else None
+            cell = fields[i].strip() if i < len(fields) else None
+            units = None if cell in (None, "", "-") else plain_int(cell)
+            out.append((f, n, second, month, cell, units))
+    return out
+
+
+def monthly_units(lines: pd.DataFrame) -> list[tuple]:
+    best = {}
+    for f, n, district, month, cell, units in unit_unpivot(lines):
+        if month is None:
+            continue
+        if cell not in (None, "", "-") and units is None:
+            continue
+        key = (month, district)
+        if key not in best or (f, n) < best[key][0]:
+            best[key] = ((f, n), units)
+    return [(k[0], k[1], v[1]) for k, v in best.items()]
