@@ -10,7 +10,7 @@ from areaflow.functions.numbers import plain_long
 from areaflow.operators.conform import conform_flow_items, conform_trade_items
 from areaflow.operators.sales import attach_district
 from areaflow.sources.xml_answers import (
-    FLOW_ITEM_COLUMNS, flow_items, parse_flow_answers, parse_trade_answers, trade_items,
+    TRADE_TAGS, explode_items, flow_items, parse_flow_answers, parse_trade_answers, trade_items,
 )
 
 FLOW_KEY = ["date", "from_province", "to_province", "from_district", "to_district"]
@@ -148,10 +148,18 @@ def chosen_trade_answers(answers: DataFrame) -> DataFrame:
 
 
 def chosen_trade_items(answers: DataFrame) -> DataFrame:
-    """Accepted items of the chosen answer of every district-month, with the raw price text."""
-    chosen = chosen_trade_answers(answers).select("response_id")
-    only_chosen = answers.join(chosen, "response_id", "left_semi")
-    items = trade_items(only_chosen, ["response_id"])
+    """Accepted items of the chosen answer of every district-month, with the raw price text.
+
+    The answers are parsed once; ``max_by`` keeps, per district-month, the item array of
+    the latest complete answer in a single aggregate (partial per task), so no join
+    back to the raw answers is needed.
+    """
+    complete = parse_trade_answers(answers).filter(F.col("complete"))
+    won = (complete.groupBy(*TRADE_UNIT)
+           .agg(F.max_by(F.struct("response_id", "item_array"),
+                         F.struct("fetched_at", "response_id")).alias("_w"))
+           .select(F.col("_w.response_id").alias("response_id"), F.col("_w.item_array").alias("item_array")))
+    items = explode_items(won, TRADE_TAGS, ["response_id"])
     conformed = conform_trade_items(items, ["response_id", "item_no", "deal_amount"])
     return conformed.filter(F.col("reason").isNull()).drop("reason")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from areaflow.functions.numbers import plain_int
 from areaflow.functions.text import clean_text, strip_text
+from areaflow.operators.partitioning import spread_if_narrow
 
 # Flow item tags and the column each becomes. The mvin* tags describe the origin and
 # the mvt* tags the destination.
@@ -71,9 +72,18 @@ def root_element(body: Column) -> Column:
 
 
 def _parse(answers: DataFrame, tags: dict[str, str], bare_body_root: bool) -> DataFrame:
-    """Add ``_x`` (parsed tree), ``_root`` and ``well_formed`` to each answer row."""
+    """Add ``_x`` (parsed tree), ``_root`` and ``well_formed`` to each answer row.
+
+    The parse is emitted by a generator (``inline_outer`` of a one-element array, so
+    exactly one row per answer). Filters on what is derived from the parse cannot be
+    pushed below a generator's output, so each body is parsed once, after the spread;
+    through a plain projection the optimizer would push such filters down with
+    ``from_xml`` inlined once per reference. Filters on the raw columns still reach
+    the scan.
+    """
     x = F.from_xml(F.col("body"), _answer_schema(tags, bare_body_root), _XML_OPTIONS)
-    parsed = answers.withColumn("_x", x).withColumn("_root", root_element(F.col("body")))
+    once = F.array(F.struct(x.alias("_x"), root_element(F.col("body")).alias("_root")))
+    parsed = spread_if_narrow(answers).select("*", F.inline_outer(once))
     well_formed = (F.col("body").isNotNull() & F.col("_x").isNotNull()
                    & F.col(f"_x.{_CORRUPT}").isNull())
     return parsed.withColumn("well_formed", F.coalesce(well_formed, F.lit(False)))
@@ -143,8 +153,13 @@ def explode_items(parsed: DataFrame, tags: dict[str, str], keep: list[str]) -> D
     """One row per item of each answer: ``keep`` columns, item_no (1-based), cleaned tag text.
 
     Text loses Unicode white space at both ends; empty, blank or absent tags are NULL.
+
+    ``posexplode_outer`` plus a filter on the position is used on purpose: for a plain
+    ``posexplode`` the optimizer infers ``size(item_array) > 0`` and pushes it below
+    the parse, where it would inline ``from_xml`` once per reference.
     """
-    exploded = parsed.select(*keep, F.posexplode("item_array").alias("_pos", "_item"))
+    exploded = (parsed.select(*keep, F.posexplode_outer("item_array").alias("_pos", "_item"))
+                .filter(F.col("_pos").isNotNull()))
     cols = [F.col(k) for k in keep] + [(F.col("_pos") + 1).cast("int").alias("item_no")]
     cols += [clean_text(F.col("_item").getField(tag)).alias(name) for tag, name in tags.items()]
     return exploded.select(*cols)
