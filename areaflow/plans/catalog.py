@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from areaflow.plans.ingest import DISTRICTS_SCHEMA, FLOW_COLUMNS, SALES_COLUMNS
+from areaflow.plans.ingest import (
+    DISTRICTS_SCHEMA, FLOW_COLUMNS, FLOW_SCHEMA, SALES_COLUMNS, SALES_SCHEMA, UNITS_SCHEMA,
+)
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -30,3 +32,36 @@ def table_column_report(spark: SparkSession, flows: DataFrame, trades: DataFrame
     rows = [(name, f.name, i, f.dataType.simpleString())
             for name, df in tables for i, f in enumerate(df.schema.fields, start=1)]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+def _ddl(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
+
+
+# Stored tables by catalog name: schema and partition column (or None).
+STORED_TABLES = {
+    "flows": (FLOW_SCHEMA, "date"),
+    "sales": (SALES_SCHEMA, None),
+    "monthly_units": (UNITS_SCHEMA, None),
+    "districts": (DISTRICTS_SCHEMA, None),
+}
+
+
+def create_tables_if_absent(spark: SparkSession, root: str, database: str = "areaflow") -> list[str]:
+    """Register the four stored tables as parquet tables at ``root/<name>``; safe to repeat.
+
+    The database itself is placed at ``root`` too, so nothing is written to the
+    session's default warehouse.
+
+    Parquet tables carry no primary key: the loads keep keys unique by anti-joins.
+    Returns the qualified table names.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root.rstrip('/')}'")
+    names = []
+    for name, (schema, partition) in STORED_TABLES.items():
+        qualified = f"`{database}`.`{name}`"
+        parted = f" PARTITIONED BY (`{partition}`)" if partition else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl(schema)}) USING parquet{parted} "
+                  f"LOCATION '{root.rstrip('/')}/{name}'")
+        names.append(f"{database}.{name}")
+    return names
