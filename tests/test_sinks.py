@@ -49,3 +49,19 @@ def test_tables_are_created_once(spark):
         .select(*flows.columns).write.insertInto("areaflow_t.flows")
     assert spark.table("areaflow_t.flows").count() == 1
     assert os.path.isdir(os.path.join(root, "flows"))
+
+
+def test_rows_for_export_match_a_load_into_an_empty_table(spark):
+    import pandas as pd
+
+    from areaflow.plans.export import flow_rows_of_answers
+    from areaflow.sources.tables import read_table
+    from tests import brute
+    from tests.conftest import tables
+
+    for folder in ("sf0.01", "odd"):
+        d = tables(folder)
+        empty = pd.DataFrame(columns=[f.name for f in FLOW_SCHEMA.fields])
+        expected = brute.flow_ingest(empty, pd.read_parquet(f"{d}/move_responses.parquet"))
+        got = flow_rows_of_answers(read_table(spark, d, "move_responses")).collect()
+        assert_same_rows(got, expected, f"export rows@{folder}")
