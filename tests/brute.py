@@ -272,3 +272,26 @@ def monthly_units(lines: pd.DataFrame) -> list[tuple]:
         if key not in best or (f, n) < best[key][0]:
             best[key] = ((f, n), units)
     return [(k[0], k[1], v[1]) for k, v in best.items()]
+
+
+def chosen_trade_prices(answers: pd.DataFrame) -> list[tuple]:
+    """(district_code, deal_date, price) of the accepted, priced items of each unit's chosen answer."""
+    chosen = {}
+    for r in answers.itertuples():
+        st, declared, parsed, _ = trade_status(r)
+        if st != "ok" or parsed < declared:
+            continue
+        unit = (r.lawd_cd, r.deal_ymd)
+        rank = (r.fetched_at, r.response_id)
+        if unit not in chosen or rank > chosen[unit]:
+            chosen[unit] = rank
+    keep_ids = {rid for _, rid in chosen.values()}
+    out = []
+    for item in trade_items(answers[answers.response_id.isin(keep_ids)]):
+        c = trade_conform(item)
+        if c[-1] is not None or item["deal_amount"] is None:
+            continue
+        price = plain_int(re.sub(r"[,\s]", "", item["deal_amount"]), bits=64)
+        if price is not None:
+            out.append((c[6], c[4], price))
+    return out
