@@ -135,6 +135,11 @@ def movement_sales_correlation(spark: SparkSession, tables_dir: str) -> DataFram
         _flows(spark, tables_dir), _trades(spark, tables_dir), _districts(spark, tables_dir))
 
 
+def price_turnover_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparison.price_turnover_correlation(
+        _trades_raw(spark, tables_dir), _flows(spark, tables_dir), _districts(spark, tables_dir))
+
+
 def sales_turnover_comovement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comparison.sales_turnover_comovement(
         _flows(spark, tables_dir), _trades(spark, tables_dir), _districts(spark, tables_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areaflow.plans import answers as A
 from areaflow.plans import movement as M
 from areaflow.plans import sales as S
 
@@ -28,7 +29,14 @@ def movement_sales_correlation(flows: DataFrame, trades: DataFrame, districts: D
         "district", F.col("deal_year").alias("year"), F.col("transaction_count").cast("double").alias("x"))
     moves = M.yearly_turnover_all_districts(flows).select(
         "district", "year", F.col("turnover").cast("double").alias("y"))
-    pairs = sales.join(moves, ["district", "year"], "inner")
+    return pearson_by_year(sales.join(moves, ["district", "year"], "inner"))
+
+
+def pearson_by_year(pairs: DataFrame) -> DataFrame:
+    """Pearson correlation of ``x`` and ``y`` per year and overall (year NULL).
+
+    NULL with fewer than two pairs or a constant side; one partial aggregate per task.
+    """
     denom = F.stddev_samp("x") * F.stddev_samp("y")
     corr = F.when((F.count(F.lit(1)) >= 2) & (denom != 0), F.covar_samp("x", "y") / denom)
     return (pairs.rollup("year")
@@ -36,6 +44,20 @@ def movement_sales_correlation(flows: DataFrame, trades: DataFrame, districts: D
             .select(F.col("year").cast("int").alias("year"), "pairs", "correlation"))
 
 
+def price_turnover_correlation(answers: DataFrame, flows: DataFrame, districts: DataFrame) -> DataFrame:
+    """Correlation of a district's median sale price with its turnover, per year and overall.
+
+    Prices come from the chosen sale answers (the stored sales carry none); each named
+    district and year with both a median price and a turnover is one pair.
+    """
+    prices = (A.trade_price_by_district_year(answers, districts)
+              .filter(F.col("district").isNotNull())
+              .select("district", F.col("deal_year").alias("year"), F.col("median_price").alias("x")))
+    moves = M.yearly_turnover_all_districts(flows).select(
+        "district", "year", F.col("turnover").cast("double").alias("y"))
+    return pearson_by_year(prices.join(moves, ["district", "year"], "inner"))
+
+
 def sales_turnover_comovement(flows: DataFrame, trades: DataFrame, districts: DataFrame) -> DataFrame:
     """Whether a district's sale count and turnover moved the same way as the year before."""
     sales = S.transactions_year_over_year(trades, districts).select(

@@ -49,3 +49,35 @@ def test_price_percentiles_within_rank_error(spark, folder):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n, (key, p, value)
+
+
+def _pearson(pairs):
+    if len(pairs) < 2:
+        return None
+    xs, ys = zip(*pairs)
+    mx, my = sum(xs) / len(xs), sum(ys) / len(ys)
+    sxy = sum((x - mx) * (y - my) for x, y in pairs)
+    sxx = sum((x - mx) ** 2 for x in xs)
+    syy = sum((y - my) ** 2 for y in ys)
+    return sxy / math.sqrt(sxx * syy) if sxx and syy else None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_price_turnover_correlation(spark, folder):
+    from areaflow.plans.movement import YEARLY_TURNOVER_ALL_DISTRICTS_SQL
+    from tests.conftest import duck
+
+    d = tables(folder)
+    medians = {(r.district, r.deal_year): r.median_price
+               for r in jobs.trade_price_by_district_year(spark, d).collect() if r.district is not None}
+    turnover = {}
+    for row in duck(d).execute(YEARLY_TURNOVER_ALL_DISTRICTS_SQL).fetchdf().itertuples():
+        turnover[(row.district, int(row.year))] = float(row.turnover)
+    pairs = [(k[1], medians[k], turnover[k]) for k in medians if k in turnover]
+    by_year = defaultdict(list)
+    for year, x, y in pairs:
+        by_year[year].append((x, y))
+    expected = [(y, len(v), _pearson(v)) for y, v in by_year.items()]
+    expected.append((None, len(pairs), _pearson([(x, y) for _, x, y in pairs])))
+    got = jobs.price_turnover_correlation(spark, d).collect()
+    assert_same_rows(got, expected, f"price turnover correlation@{folder}")
