@@ -187,7 +187,10 @@ def sales_table(spark: SparkSession, base: DataFrame, run_dir: str) -> DataFrame
     logged = spark.read.parquet(answers_log)
     latest = (logged.groupBy(*TRADE_UNIT).agg(F.max(F.struct("fetched_at", "response_id")).alias("_w"))
               .select(*TRADE_UNIT, F.col("_w.response_id").alias("response_id")))
-    items = spark.read.parquet(items_log).join(latest.select("response_id"), "response_id", "left_semi")
+    # One chosen answer per district-month: a short list, broadcast so that a large
+    # answer's items are not shuffled into the task of their response_id.
+    chosen = broadcast_if_small(latest.select("response_id"))
+    items = spark.read.parquet(items_log).join(chosen, "response_id", "left_semi")
     stats = items.agg(F.min("response_id").alias("r0"), F.max("item_no").alias("stride")).first()
     base_max = base.agg(F.max("id")).first()[0] or 0
     r0, stride = stats["r0"] or 0, stats["stride"] or 1

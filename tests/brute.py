@@ -233,9 +233,9 @@ def trade_ingest(trades: pd.DataFrame, answers: pd.DataFrame) -> list[tuple]:
 
 
 def csv_rows(lines: pd.DataFrame):
-    """(file_name, line_no, fields) of every report line, parsed with the csv module."""
+    """(file_name, line_no, fields) of every distinct report line, parsed with the csv module."""
     import csv
-    for r in lines.sort_values(["file_name", "line_no"]).itertuples():
+    for r in lines.drop_duplicates(["file_name", "line_no"]).sort_values(["file_name", "line_no"]).itertuples():
         text = r.line[1:] if r.line.startswith("\ufeff") else r.line
         yield r.file_name, r.line_no, next(csv.reader([text]))
 

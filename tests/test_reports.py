@@ -68,3 +68,13 @@ def test_district_gaps_and_units_vs_trades(spark, folder):
     assert all(r.trades >= 0 for r in rows)
     assert all(r.difference == (None if r.units_sold is None else r.units_sold - r.trades) for r in rows)
     assert len({(r.month, r.district) for r in rows}) == len(rows)
+
+
+def test_copied_lines_count_once(spark):
+    from areaflow.plans import reports
+    from areaflow.sources.tables import read_table
+
+    lines = read_table(spark, tables("sf0.01"), "unit_report_lines")
+    doubled = lines.unionByName(lines)
+    for fn in (reports.unit_report_unpivot, reports.unit_report_subtotal_check, reports.monthly_units):
+        assert_same_rows(fn(doubled).collect(), fn(lines).collect(), fn.__name__)
