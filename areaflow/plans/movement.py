@@ -3,7 +3,8 @@
 Every analysis starts from one pass over the flow edges that yields per-district,
 per-year outflow and inflow (``yearly_directed_totals``). Top-k lists, cohorts,
 turnover, ranks and year-over-year changes are then computed on that small
-aggregate, and Spark reuses the one shuffle wherever a plan needs it twice.
+aggregate; a plan that reads it in several branches checkpoints it first, so the
+flow table is scanned once.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from areaflow.operators.movement import (
     yearly_directed_totals,
 )
 from areaflow.operators.ordering import order_year_measure, top_k
+from areaflow.operators.reuse import computed_once
 
 FLOW_KEY = ["date", "from_province", "to_province", "from_district", "to_district"]
 
@@ -40,7 +42,7 @@ def top_cumulative_outflow(flows: DataFrame, cutoff: int = DEFAULT_CUTOFF, k: in
 
 
 def _yearly_side(flows: DataFrame, side: str, cutoff: int, k: int) -> DataFrame:
-    totals = yearly_directed_totals(flows, cutoff)
+    totals = computed_once(yearly_directed_totals(flows, cutoff))
     cohort = top_k_broadcast(_top_side(totals, side, k).select("district"))
     flag, value = ("has_in", "inflow") if side == "in" else ("has_out", "outflow")
     return (totals.filter(F.col(flag)).join(cohort, "district", "left_semi")
@@ -72,12 +74,12 @@ def _focus(totals: DataFrame, k: int) -> DataFrame:
 
 def focus_cohort(flows: DataFrame, cutoff: int = DEFAULT_CUTOFF, k: int = 5) -> DataFrame:
     """Districts in the top k by inflow or by outflow, with which list holds them."""
-    return _focus(yearly_directed_totals(flows, cutoff), k)
+    return _focus(computed_once(yearly_directed_totals(flows, cutoff)), k)
 
 
 def yearly_turnover(flows: DataFrame, cutoff: int = DEFAULT_CUTOFF, k: int = 5) -> DataFrame:
     """Yearly outflow, inflow and turnover of the focus cohort (top k by inflow or outflow)."""
-    totals = yearly_directed_totals(flows, cutoff)
+    totals = computed_once(yearly_directed_totals(flows, cutoff))
     cohort = top_k_broadcast(_focus(totals, k).select("district"))
     out = turnover_columns(totals.join(cohort, "district", "left_semi"))
     return order_year_measure(out, "year", "turnover", "district")

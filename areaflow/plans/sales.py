@@ -11,6 +11,7 @@ from areaflow.operators import sales as S
 from areaflow.operators.bounded import broadcast_if_small, top_k_broadcast
 from areaflow.operators.change import change_and_direction, previous_period_value, rank_within
 from areaflow.operators.ordering import order_year_measure, top_k
+from areaflow.operators.reuse import computed_once
 
 SALES_COLUMNS = ["id", "apt_name", "build_year", "deal_date", "floor", "district_code"]
 
@@ -26,7 +27,7 @@ def top_transaction_districts(trades: DataFrame, districts: DataFrame, k: int =
 def yearly_transactions(trades: DataFrame, districts: DataFrame, k: int = 5,
                         first: int = S.PERIOD_FIRST, last: int = S.PERIOD_LAST) -> DataFrame:
     """Yearly sale counts of the named districts among the top k (NULL dropped after the limit)."""
-    yearly = S.yearly_district_counts(trades, districts, first, last)
+    yearly = computed_once(S.yearly_district_counts(trades, districts, first, last))
     top = top_k(yearly.groupBy("district").agg(F.sum("transaction_count").alias("transaction_count")),
                 "transaction_count", ["district"], k)
     cohort = top_k_broadcast(top.filter(F.col("district").isNotNull()).select("district"))
