@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areaflow.operators.reuse import computed_once
+from areaflow.operators.sales import yearly_district_counts
 from areaflow.plans import answers as A
 from areaflow.plans import movement as M
 from areaflow.plans import sales as S
@@ -93,17 +95,21 @@ def movement_report(spark: SparkSession, flows: DataFrame, trades: DataFrame, di
                     out_dir: str) -> DataFrame:
     """Compute and save the seven named analyses under ``out_dir``; return sales vs turnover.
 
+    The flow and sales tables are each reduced once, to per-district yearly totals
+    that are checkpointed; all seven parts are derived from those two aggregates.
     Each part is written as its own parquet folder (one small file each). The returned
-    comparison reads the two saved parts back, so it does not recompute the scans.
+    comparison reads the two saved parts back, so it does not recompute them.
     """
+    totals = computed_once(M.yearly_directed_totals(flows))
+    yearly = computed_once(yearly_district_counts(trades, districts))
     parts = {
-        "top_cumulative_inflow": M.top_cumulative_inflow(flows),
-        "top_cumulative_outflow": M.top_cumulative_outflow(flows),
-        "yearly_inflow": M.yearly_inflow(flows),
-        "yearly_outflow": M.yearly_outflow(flows),
-        "yearly_turnover": M.yearly_turnover(flows),
-        "top_transaction_districts": S.top_transaction_districts(trades, districts),
-        "yearly_transactions": S.yearly_transactions(trades, districts),
+        "top_cumulative_inflow": M.top_inflow_of(totals),
+        "top_cumulative_outflow": M.top_outflow_of(totals),
+        "yearly_inflow": M.yearly_inflow_of(totals),
+        "yearly_outflow": M.yearly_outflow_of(totals),
+        "yearly_turnover": M.yearly_turnover_of(totals),
+        "top_transaction_districts": S.top_transactions_of(yearly),
+        "yearly_transactions": S.yearly_transactions_of(yearly),
     }
     for name in REPORT_PARTS:
         parts[name].coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/{name}")

@@ -29,40 +29,59 @@ def _top_side(totals: DataFrame, side: str, k: int) -> DataFrame:
     return top_k(side_total(totals, side), "total", ["district"], k)
 
 
+def top_inflow_of(totals: DataFrame, k: int = 5) -> DataFrame:
+    """``top_cumulative_inflow`` from ``yearly_directed_totals``."""
+    top = _top_side(totals, "in", k)
+    return top.select(F.col("district").alias("to_district"), F.col("total").alias("total_inflow"))
+
+
+def top_outflow_of(totals: DataFrame, k: int = 5) -> DataFrame:
+    """``top_cumulative_outflow`` from ``yearly_directed_totals``."""
+    top = _top_side(totals, "out", k)
+    return top.select(F.col("district").alias("from_district"), F.col("total").alias("total_outflow"))
+
+
 def top_cumulative_inflow(flows: DataFrame, cutoff: int = DEFAULT_CUTOFF, k: int = 5) -> DataFrame:
     """The k districts receiving the most movers from other districts before ``cutoff``."""
-    top = _top_side(yearly_directed_totals(flows, cutoff), "in", k)
-    return top.select(F.col("district").alias("to_district"), F.col("total").alias("total_inflow"))
+    return top_inflow_of(yearly_directed_totals(flows, cutoff), k)
 
 
 def top_cumulative_outflow(flows: DataFrame, cutoff: int = DEFAULT_CUTOFF, k: int = 5) -> DataFrame:
     """The k districts losing the most movers to other districts before ``cutoff``."""
-    top = _top_side(yearly_directed_totals(flows, cutoff), "out", k)
-    return top.select(F.col("district").alias("from_district"), F.col("total").alias("total_outflow"))
+    return top_outflow_of(yearly_directed_totals(flows, cutoff), k)
 
 
-def _yearly_side(flows: DataFrame, side: str, cutoff: int, k: int) -> DataFrame:
-    totals = computed_once(yearly_directed_totals(flows, cutoff))
+def _yearly_side(totals: DataFrame, side: str, k: int) -> DataFrame:
     cohort = top_k_broadcast(_top_side(totals, side, k).select("district"))
     flag, value = ("has_in", "inflow") if side == "in" else ("has_out", "outflow")
     return (totals.filter(F.col(flag)).join(cohort, "district", "left_semi")
             .select("district", "year", F.col(value).alias("total")))
 
 
-def yearly_inflow(flows: DataFrame, cutoff: int = DEFAULT_CUTOFF, k: int = 5) -> DataFrame:
-    """Inflow per year of each top-k inflow district (from any district)."""
-    out = _yearly_side(flows, "in", cutoff, k).select(
+def yearly_inflow_of(totals: DataFrame, k: int = 5) -> DataFrame:
+    """``yearly_inflow`` from (checkpointed) ``yearly_directed_totals``."""
+    out = _yearly_side(totals, "in", k).select(
         F.col("district").alias("to_district"), "year", F.col("total").alias("total_inflow"))
     return order_year_measure(out, "year", "total_inflow", "to_district")
 
 
-def yearly_outflow(flows: DataFrame, cutoff: int = DEFAULT_CUTOFF, k: int = 5) -> DataFrame:
-    """Outflow per year of each top-k outflow district (to any district)."""
-    out = _yearly_side(flows, "out", cutoff, k).select(
+def yearly_outflow_of(totals: DataFrame, k: int = 5) -> DataFrame:
+    """``yearly_outflow`` from (checkpointed) ``yearly_directed_totals``."""
+    out = _yearly_side(totals, "out", k).select(
         F.col("district").alias("from_district"), "year", F.col("total").alias("total_outflow"))
     return order_year_measure(out, "year", "total_outflow", "from_district")
 
 
+def yearly_inflow(flows: DataFrame, cutoff: int = DEFAULT_CUTOFF, k: int = 5) -> DataFrame:
+    """Inflow per year of each top-k inflow district (from any district)."""
+    return yearly_inflow_of(computed_once(yearly_directed_totals(flows, cutoff)), k)
+
+
+def yearly_outflow(flows: DataFrame, cutoff: int = DEFAULT_CUTOFF, k: int = 5) -> DataFrame:
+    """Outflow per year of each top-k outflow district (to any district)."""
+    return yearly_outflow_of(computed_once(yearly_directed_totals(flows, cutoff)), k)
+
+
 def _focus(totals: DataFrame, k: int) -> DataFrame:
     top_in = _top_side(totals, "in", k).select("district", F.lit(True).alias("in_top_inflow"))
     top_out = _top_side(totals, "out", k).select("district", F.lit(True).alias("in_top_outflow"))
@@ -77,14 +96,18 @@ def focus_cohort(flows: DataFrame, cutoff: int = DEFAULT_CUTOFF, k: int = 5) ->
     return _focus(computed_once(yearly_directed_totals(flows, cutoff)), k)
 
 
-def yearly_turnover(flows: DataFrame, cutoff: int = DEFAULT_CUTOFF, k: int = 5) -> DataFrame:
-    """Yearly outflow, inflow and turnover of the focus cohort (top k by inflow or outflow)."""
-    totals = computed_once(yearly_directed_totals(flows, cutoff))
+def yearly_turnover_of(totals: DataFrame, k: int = 5) -> DataFrame:
+    """``yearly_turnover`` from (checkpointed) ``yearly_directed_totals``."""
     cohort = top_k_broadcast(_focus(totals, k).select("district"))
     out = turnover_columns(totals.join(cohort, "district", "left_semi"))
     return order_year_measure(out, "year", "turnover", "district")
 
 
+def yearly_turnover(flows: DataFrame, cutoff: int = DEFAULT_CUTOFF, k: int = 5) -> DataFrame:
+    """Yearly outflow, inflow and turnover of the focus cohort (top k by inflow or outflow)."""
+    return yearly_turnover_of(computed_once(yearly_directed_totals(flows, cutoff)), k)
+
+
 def yearly_turnover_all_districts(flows: DataFrame, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
     """Yearly outflow, inflow and turnover of every district that has a move."""
     return turnover_columns(yearly_directed_totals(flows, cutoff))

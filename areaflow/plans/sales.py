@@ -16,18 +16,20 @@ from areaflow.operators.reuse import computed_once
 SALES_COLUMNS = ["id", "apt_name", "build_year", "deal_date", "floor", "district_code"]
 
 
+def top_transactions_of(yearly: DataFrame, k: int = 5) -> DataFrame:
+    """``top_transaction_districts`` from ``yearly_district_counts``."""
+    totals = yearly.groupBy("district").agg(F.sum("transaction_count").alias("transaction_count"))
+    return top_k(totals, "transaction_count", ["district"], k, key_nulls_last=True)
+
+
 def top_transaction_districts(trades: DataFrame, districts: DataFrame, k: int = 5,
                               first: int = S.PERIOD_FIRST, last: int = S.PERIOD_LAST) -> DataFrame:
     """The k districts with the most sales in the period; unmatched codes form one NULL group."""
-    totals = (S.yearly_district_counts(trades, districts, first, last)
-              .groupBy("district").agg(F.sum("transaction_count").alias("transaction_count")))
-    return top_k(totals, "transaction_count", ["district"], k, key_nulls_last=True)
+    return top_transactions_of(S.yearly_district_counts(trades, districts, first, last), k)
 
 
-def yearly_transactions(trades: DataFrame, districts: DataFrame, k: int = 5,
-                        first: int = S.PERIOD_FIRST, last: int = S.PERIOD_LAST) -> DataFrame:
-    """Yearly sale counts of the named districts among the top k (NULL dropped after the limit)."""
-    yearly = computed_once(S.yearly_district_counts(trades, districts, first, last))
+def yearly_transactions_of(yearly: DataFrame, k: int = 5) -> DataFrame:
+    """``yearly_transactions`` from (checkpointed) ``yearly_district_counts``."""
     top = top_k(yearly.groupBy("district").agg(F.sum("transaction_count").alias("transaction_count")),
                 "transaction_count", ["district"], k)
     cohort = top_k_broadcast(top.filter(F.col("district").isNotNull()).select("district"))
@@ -36,6 +38,12 @@ def yearly_transactions(trades: DataFrame, districts: DataFrame, k: int = 5,
                               "deal_year", "transaction_count", "district")
 
 
+def yearly_transactions(trades: DataFrame, districts: DataFrame, k: int = 5,
+                        first: int = S.PERIOD_FIRST, last: int = S.PERIOD_LAST) -> DataFrame:
+    """Yearly sale counts of the named districts among the top k (NULL dropped after the limit)."""
+    return yearly_transactions_of(computed_once(S.yearly_district_counts(trades, districts, first, last)), k)
+
+
 def yearly_transaction_rank(trades: DataFrame, districts: DataFrame,
                             first: int = S.PERIOD_FIRST, last: int = S.PERIOD_LAST) -> DataFrame:
     """Every named district's yearly sale count and its rank within the year."""
