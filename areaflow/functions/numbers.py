@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PLAIN_INTEGER = r"^-?[0-9]+$"
+# \z, not $: in Java patterns $ also matches before a final line break.
+PLAIN_INTEGER = r"^-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

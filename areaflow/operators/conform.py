@@ -44,7 +44,7 @@ def conform_trade_items(items: DataFrame, keep: list[str]) -> DataFrame:
     deal_date = deal_year followed by the month as two digits; NULL when 'bad_month'.
     """
     month = plain_int("deal_month")
-    good_month = F.coalesce(F.col("deal_year").rlike(r"^[0-9]{4}$") & month.between(1, 12), F.lit(False))
+    good_month = F.coalesce(F.col("deal_year").rlike(r"^[0-9]{4}\z") & month.between(1, 12), F.lit(False))
     deal_date = F.when(good_month, F.concat(F.col("deal_year"), F.lpad(month.cast("string"), 2, "0")))
     long_value = _any([F.length(c) > n for c, n in TRADE_WIDTHS.items()])
     reason = F.when(~good_month, "bad_month").when(long_value, "long_value")

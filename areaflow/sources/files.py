@@ -38,7 +38,7 @@ def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").load(path).select(
         F.col("_metadata.file_name").alias("file_name"), F.decode("content", "UTF-8").alias("text"))
-    body = F.regexp_replace("text", r"(\r?\n)$", "")
+    body = F.regexp_replace("text", r"\r?\n\z", "")
     lines = files.select("file_name", F.posexplode(F.split(body, r"\r?\n", -1)).alias("_i", "line"))
     return lines.select("file_name", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
 
