@@ -26,14 +26,14 @@ def flow_response_audit(answers: DataFrame) -> DataFrame:
         "response_id", *FLOW_REQUEST, "status", "items", "declared")
 
 
-def move_item_extract(answers: DataFrame) -> DataFrame:
+def move_item_extract(answers: DataFrame, origin_is_mvin: bool = True) -> DataFrame:
     """One text row per item of every usable flow answer, with the whitelisted tags."""
-    return flow_items(answers)
+    return flow_items(answers, origin_is_mvin=origin_is_mvin)
 
 
-def flow_rows_conform(answers: DataFrame) -> DataFrame:
+def flow_rows_conform(answers: DataFrame, origin_is_mvin: bool = True) -> DataFrame:
     """Every flow item cast to the stored types, with a reject reason (NULL when accepted)."""
-    return conform_flow_items(flow_items(answers), ["response_id", "item_no"])
+    return conform_flow_items(flow_items(answers, origin_is_mvin=origin_is_mvin), ["response_id", "item_no"])
 
 
 def accepted_flow_items(answers: DataFrame) -> DataFrame:

@@ -76,14 +76,15 @@ def flow_table(spark: SparkSession, base_paths: list[str], run_dir: str) -> Data
     return read_folders(spark, FLOW_SCHEMA, list(base_paths) + [f"{run_dir}/table"])
 
 
-def staged_flow_items(spark: SparkSession, answers: DataFrame, run_dir: str) -> DataFrame:
+def staged_flow_items(spark: SparkSession, answers: DataFrame, run_dir: str,
+                      origin_is_mvin: bool = True) -> DataFrame:
     """Land the raw answers, then parse and conform their items once (both steps restartable)."""
     landing = f"{run_dir}/landing"
     write_once(spread_if_narrow(answers), landing)
     landed = spark.read.parquet(landing)
     staged = f"{run_dir}/items"
     keep = ["response_id", "fetched_at"]
-    write_once(conform_flow_items(flow_items(landed, keep), keep + ["item_no"]), staged)
+    write_once(conform_flow_items(flow_items(landed, keep, origin_is_mvin), keep + ["item_no"]), staged)
     quarantine = f"{run_dir}/quarantine"
     write_once(spark.read.parquet(staged).filter(F.col("reason").isNotNull()), f"{quarantine}/items")
     unusable = (parse_flow_answers(landed).filter(F.col("status") != "ok")
@@ -100,14 +101,16 @@ def flow_winners(items: DataFrame) -> DataFrame:
 
 
 def load_flows(spark: SparkSession, answers: DataFrame, base_paths: list[str], run_dir: str,
-               max_portions: int | None = None) -> FlowLoad:
+               max_portions: int | None = None, origin_is_mvin: bool = True) -> FlowLoad:
     """Insert-if-absent of the winning landed items into the flow table, one month at a time.
 
     Stored rows are never changed. New rows are appended month by month under
     ``run_dir/table`` (partitioned by month); ``max_portions`` stops after that many
     months, and calling again with the same ``run_dir`` resumes where it stopped.
+    ``origin_is_mvin`` picks the reading of the tag direction (``flow_tags``); keep it
+    the same for every load into one table.
     """
-    items = staged_flow_items(spark, answers, run_dir)
+    items = staged_flow_items(spark, answers, run_dir, origin_is_mvin)
     current = flow_table(spark, base_paths, run_dir)
     pending_dir = f"{run_dir}/pending-{uuid.uuid4().hex[:8]}"
     absent_rows(flow_winners(items), current, FLOW_KEY).write.partitionBy("date").parquet(pending_dir)

@@ -165,10 +165,24 @@ def explode_items(parsed: DataFrame, tags: dict[str, str], keep: list[str]) -> D
     return exploded.select(*cols)
 
 
-def flow_items(answers: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def flow_tags(origin_is_mvin: bool = True) -> dict[str, str]:
+    """The flow tag mapping. By default the mvin* tags are the origin and the mvt* tags
+    the destination; ``origin_is_mvin=False`` reads them the other way round.
+
+    The tag names alone do not settle the direction. Reversing it swaps inflow and
+    outflow (so net movement changes sign) but leaves turnover unchanged.
+    """
+    if origin_is_mvin:
+        return dict(FLOW_TAGS)
+    swap = {"from_province": "to_province", "to_province": "from_province",
+            "from_district": "to_district", "to_district": "from_district"}
+    return {tag: swap.get(col, col) for tag, col in FLOW_TAGS.items()}
+
+
+def flow_items(answers: DataFrame, keep: list[str] | None = None, origin_is_mvin: bool = True) -> DataFrame:
     """Items of the flow answers with status 200 and well-formed XML."""
     keep = keep or ["response_id"]
-    items = explode_items(parse_flow_answers(answers), FLOW_TAGS, keep)
+    items = explode_items(parse_flow_answers(answers), flow_tags(origin_is_mvin), keep)
     return items.select(*keep, "item_no", *FLOW_ITEM_COLUMNS)
 
 

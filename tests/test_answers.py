@@ -144,3 +144,15 @@ def test_trade_refetch_and_completeness(spark):
                     "202504": (1, 0, False)}
     chosen = {(r.lawd_cd, r.deal_ymd): r.response_id for r in answers.chosen_trade_answers(df).collect()}
     assert chosen == {("11680", "202502"): 3, ("11680", "202503"): 4}
+
+
+def test_reversed_direction_swaps_origin_and_destination(spark):
+    d = tables("sf0.01")
+    raw = jobs._moves_raw(spark, d)
+    cols = ["response_id", "item_no", "date", "from_province", "to_province", "from_district", "to_district",
+            "total_people"]
+    default = answers.move_item_extract(raw).select(*cols).collect()
+    reversed_ = answers.move_item_extract(raw, origin_is_mvin=False).select(
+        "response_id", "item_no", "date", "to_province", "from_province", "to_district", "from_district",
+        "total_people").collect()
+    assert default and [tuple(r) for r in sorted(default)] == [tuple(r) for r in sorted(reversed_)]
