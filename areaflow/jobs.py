@@ -214,6 +214,10 @@ def trade_price_by_district_year(spark: SparkSession, tables_dir: str) -> DataFr
     return answers.trade_price_by_district_year(_trades_raw(spark, tables_dir), _districts(spark, tables_dir))
 
 
+def complex_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answers.complex_price_change(_trades_raw(spark, tables_dir))
+
+
 def trade_price_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answers.trade_price_percentiles_approx(_trades_raw(spark, tables_dir))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from areaflow.functions.text import UNICODE_WHITESPACE
 from areaflow.functions.numbers import plain_long
+from areaflow.operators.change import change_and_direction, previous_period_value
 from areaflow.operators.conform import conform_flow_items, conform_trade_items
 from areaflow.operators.sales import attach_district
 from areaflow.sources.xml_answers import (
@@ -183,6 +184,27 @@ def trade_price_by_district_year(answers: DataFrame, districts: DataFrame) -> Da
                  F.percentile("price", 0.5).alias("median_price")))
 
 
+def complex_price_change(answers: DataFrame) -> DataFrame:
+    """Median sale price per apartment complex and year, and its change from the year before.
+
+    A complex is a (district_code, apt_name) pair of the chosen answers' priced items,
+    so a district's price trend can be told apart from a change in which complexes
+    sold. The previous value is that of the calendar year before (NULL when the
+    complex had no priced sale then). The exact median aggregates a value -> count map
+    per complex and year, partially in every task.
+    """
+    priced = _priced(chosen_trade_items(answers)).filter(
+        F.col("district_code").isNotNull() & F.col("apt_name").isNotNull())
+    year = F.substring("deal_date", 1, 4).cast("int")
+    yearly = (priced.groupBy("district_code", "apt_name", year.alias("deal_year"))
+              .agg(F.count(F.lit(1)).alias("sales"), F.percentile("price", 0.5).alias("median_price"))
+              .withColumn("complex", F.struct("district_code", "apt_name")))
+    with_prev = previous_period_value(yearly, "complex", "deal_year", "median_price", "prev_median_price")
+    return change_and_direction(with_prev, "median_price", "prev_median_price").select(
+        "district_code", "apt_name", "deal_year", "sales", "median_price", "prev_median_price",
+        "change", "direction")
+
+
 def trade_price_percentiles_approx(answers: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Exact sales and approximate p50 and p90 price per district code and month."""
     priced = _priced(chosen_trade_items(answers))

@@ -274,8 +274,11 @@ def monthly_units(lines: pd.DataFrame) -> list[tuple]:
     return [(k[0], k[1], v[1]) for k, v in best.items()]
 
 
-def chosen_trade_prices(answers: pd.DataFrame) -> list[tuple]:
-    """(district_code, deal_date, price) of the accepted, priced items of each unit's chosen answer."""
+def chosen_trade_prices(answers: pd.DataFrame, with_name: bool = False) -> list[tuple]:
+    """(district_code, deal_date, price) of the accepted, priced items of each unit's chosen answer.
+
+    With ``with_name`` the tuples are (district_code, apt_name, deal_date, price).
+    """
     chosen = {}
     for r in answers.itertuples():
         st, declared, parsed, _ = trade_status(r)
@@ -293,5 +296,5 @@ def chosen_trade_prices(answers: pd.DataFrame) -> list[tuple]:
             continue
         price = plain_int(re.sub(r"[,\s]", "", item["deal_amount"]), bits=64)
         if price is not None:
-            out.append((c[6], c[4], price))
+            out.append((c[6], c[2], c[4], price) if with_name else (c[6], c[4], price))
     return out

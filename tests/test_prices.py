@@ -81,3 +81,22 @@ def test_price_turnover_correlation(spark, folder):
     expected.append((None, len(pairs), _pearson([(x, y) for _, x, y in pairs])))
     got = jobs.price_turnover_correlation(spark, d).collect()
     assert_same_rows(got, expected, f"price turnover correlation@{folder}")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_complex_price_change(spark, folder):
+    answers = pd.read_parquet(f"{tables(folder)}/trade_responses.parquet")
+    groups = defaultdict(list)
+    for code, name, deal_date, price in brute.chosen_trade_prices(answers, with_name=True):
+        if code is not None and name is not None:
+            groups[(code, name, int(deal_date[:4]))].append(price)
+    medians = {k: float(statistics.median(v)) for k, v in groups.items()}
+    expected = []
+    for (code, name, year), values in groups.items():
+        prev = medians.get((code, name, year - 1))
+        change = None if prev is None else medians[(code, name, year)] - prev
+        direction = None if change is None else (change > 0) - (change < 0)
+        expected.append((code, name, year, len(values), medians[(code, name, year)], prev, change, direction))
+    got = jobs.complex_price_change(spark, tables(folder)).collect()
+    assert got
+    assert_same_rows(got, expected, f"complex price change@{folder}")
