@@ -20,13 +20,16 @@ def previous_period_value(df: DataFrame, key: str, period: str, value: str,
                           prev_name: str) -> DataFrame:
     """Attach ``value`` of the same key in ``period - 1`` (NULL when that row is absent).
 
-    An equi-join on (key, period - 1) rather than ``lag``: lag would reach back over a
-    missing year.
+    One window pass per key, ordered by period: ``lag`` fetches the previous row's
+    value and period, and the value is kept only when that period is exactly one less,
+    so nothing reaches back over a missing year. Unlike a self-join, the input is
+    computed once. ``df`` holds one row per key and period (an aggregate), so a
+    window partition is one key's few periods.
     """
-    prev = df.select(F.col(key).alias("_k"), (F.col(period) + 1).alias("_p"),
-                     F.col(value).alias(prev_name))
-    joined = df.join(prev, (df[key] == prev["_k"]) & (df[period] == prev["_p"]), "left")
-    return joined.drop("_k", "_p")
+    w = Window.partitionBy(key).orderBy(period)
+    prev_period = F.lag(F.col(period)).over(w)
+    prev_value = F.lag(F.col(value)).over(w)
+    return df.withColumn(prev_name, F.when(prev_period == F.col(period) - 1, prev_value))
 
 
 def change_and_direction(df: DataFrame, current: str, previous: str) -> DataFrame:
