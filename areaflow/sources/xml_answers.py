@@ -78,7 +78,7 @@ def _parse(answers: DataFrame, tags: dict[str, str], bare_body_root: bool) -> Da
     exactly one row per answer). Filters on what is derived from the parse cannot be
     pushed below a generator's output, so each body is parsed once, after the spread;
     through a plain projection the optimizer would push such filters down with
-    ``from_xml`` inlined once per reference. Filters on the raw columns still reach
+    ``from_xml`` inlined once per use. Filters on the raw columns still reach
     the scan.
     """
     x = F.from_xml(F.col("body"), _answer_schema(tags, bare_body_root), _XML_OPTIONS)
@@ -156,7 +156,7 @@ def explode_items(parsed: DataFrame, tags: dict[str, str], keep: list[str]) -> D
 
     ``posexplode_outer`` plus a filter on the position is used on purpose: for a plain
     ``posexplode`` the optimizer infers ``size(item_array) > 0`` and pushes it below
-    the parse, where it would inline ``from_xml`` once per reference.
+    the parse, where it would inline ``from_xml`` once per use.
     """
     exploded = (parsed.select(*keep, F.posexplode_outer("item_array").alias("_pos", "_item"))
                 .filter(F.col("_pos").isNotNull()))
