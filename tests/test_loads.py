@@ -60,12 +60,18 @@ def test_sales_load_and_rerun(spark, folder):
     answers = read_table(spark, folder, "trade_responses")
     base = read_table(spark, folder, "apt_trades")
     expected = _trade_expected(folder)
+    raw = pd.read_parquet(f"{folder}/trade_responses.parquet")
+    complete_units = {(r.lawd_cd, r.deal_ymd) for r in raw.itertuples()
+                      if (lambda st: st[0] == "ok" and st[2] >= st[1])(brute.trade_status(r))}
+    expected_unreplaced = {(r.lawd_cd, r.deal_ymd) for r in raw.itertuples()} - complete_units
     for _ in range(2):
-        table = ingest.load_sales(spark, answers, base, run).table
-        rows = table.collect()
+        load = ingest.load_sales(spark, answers, base, run)
+        rows = load.table.collect()
         assert_same_rows([r[1:] for r in rows], expected, "trade_ingest")
         ids = [r.id for r in rows]
         assert len(set(ids)) == len(ids)
+        unreplaced = [(r.lawd_cd, r.deal_ymd) for r in load.unreplaced_units.collect()]
+        assert len(unreplaced) == len(set(unreplaced)) and set(unreplaced) == expected_unreplaced
 
 
 def test_identical_sales_both_stay(spark):
