@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
@@ -13,5 +14,15 @@ def computed_once(df: DataFrame) -> DataFrame:
     Each branch prunes different columns, so Spark cannot reuse one exchange for them
     and would scan the base table once per branch. Checkpointing scans the base table
     once. Unlike a local checkpoint, the files survive lost executors.
+
+    A session that names no checkpoint folder gets a persisted copy (memory, then
+    disk) instead: the aggregate is still computed once, but lost executors recompute
+    their part from lineage.
     """
-    return df.checkpoint(eager=True)
+    try:
+        has_folder = df.sparkSession.sparkContext.getCheckpointDir() is not None
+    except Exception:
+        has_folder = False
+    if has_folder:
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
