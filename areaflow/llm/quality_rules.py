@@ -23,18 +23,17 @@ SAMPLE_ROWS = 400
 
 @dataclass(frozen=True)
 class Rule:
-    """A document that meets ``rejects`` (SQL over the text and its ``measured`` words) is rejected."""
+    """A document that meets ``rejects`` (an SQL condition) is rejected."""
 
     name: str
     rejects: str
 
 
-#: Rules over columns text, words (array), n_words and word_chars.
+#: Rules over columns text, n_words and word_chars.
 RULES = (
     Rule("word_length", "word_chars < 2 * n_words or word_chars > 15 * n_words"),
     Rule("symbols", "char_length(regexp_replace(text, '[^#*$%&|<>]+', '')) > 0.3 * n_words"),
     Rule("shouting", "char_length(regexp_replace(text, '[^A-ZÀ-Þ]+', '')) > 0.5 * word_chars"),
-    Rule("few_different_words", "n_words >= 50 and size(array_distinct(words)) < 0.15 * sqrt(n_words) * 7"),
 )
 
 
@@ -57,23 +56,27 @@ def quality_measures(documents: DataFrame) -> DataFrame:
         "n_symbols": F.char_length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")),
         "lines": lines,
         "windows": F.expr("""
-            sort_array(transform(
+            slice(transform(
                 arrays_zip(words, slice(words, 2, greatest(size(words) - 1, 0)), slice(words, 3, greatest(size(words) - 2, 0))),
-                (w, i) -> struct(if(w.`2` is null, null, xxhash64(w.words, w.`1`, w.`2`)) as hash, i as place)))"""),
+                w -> xxhash64(w.words, w.`1`, w.`2`)), 1, greatest(size(words) - 2, 0))"""),
     })
+    # Most texts repeat nothing, which a hash set tells; only the others are sorted.
+    ordered = F.expr("""
+        if(size(array_distinct(windows)) < size(windows),
+           sort_array(transform(windows, (h, i) -> struct(h as hash, i as place))), null)""")
     # Neighbours in the sorted windows with equal hashes are repeats; each gives both places.
     places = F.expr("""
-        array_sort(array_distinct(flatten(transform(
-            filter(arrays_zip(windows, slice(windows, 2, greatest(size(windows) - 1, 0))), p -> p.windows.hash = p.`1`.hash),
-            p -> array(p.windows.place, p.`1`.place)))))""")
+        sort_array(array_distinct(flatten(transform(
+            filter(arrays_zip(ordered, slice(ordered, 2, size(ordered))), p -> p.ordered.hash = p.`1`.hash),
+            p -> array(p.ordered.place, p.`1`.place)))))""")
     repeated = F.expr("""
-        aggregate(arrays_zip(places, slice(places, 2, greatest(size(places) - 1, 0))), 0L,
+        aggregate(arrays_zip(places, slice(places, 2, size(places))), 0L,
                   (n, p) -> n + least(3, coalesce(p.`1` - p.places, 3)))""")
-    return counted.withColumn("places", places).select(
+    return counted.withColumn("ordered", ordered).withColumn("places", places).select(
         "doc_id", "text", "words", "n_words", "word_chars",
         F.coalesce(F.col("n_symbols").cast("long"), F.lit(0)).alias("n_symbols"),
         F.coalesce((F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"), F.lit(0)).alias("n_dup_lines"),
-        F.when(F.size("places") > 1, repeated).otherwise(0).alias("n_repeat_words"))
+        F.coalesce(repeated, F.lit(0)).alias("n_repeat_words"))
 
 
 def ordered_rules(documents: DataFrame, rules: tuple[Rule, ...] = RULES, rows: int = SAMPLE_ROWS) -> list[Rule]:
@@ -88,7 +91,7 @@ def ordered_rules(documents: DataFrame, rules: tuple[Rule, ...] = RULES, rows: i
 
 
 def first_broken_rule(rules: list[Rule]) -> Column:
-    """Name of the first rule that rejects a row with words, n_words and word_chars, else null."""
+    """Name of the first rule that rejects a row with text, n_words and word_chars, else null."""
     broken = F.lit(None).cast("string")
     for rule in reversed(rules):
         broken = F.when(F.expr(rule.rejects), rule.name).otherwise(broken)
