@@ -46,13 +46,14 @@ def _with_words(documents: DataFrame) -> DataFrame:
 
 
 def quality_measures(documents: DataFrame) -> DataFrame:
-    """``documents`` (doc_id, text) with words, n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words.
+    """All columns of ``documents`` (which include text), n_words, word_chars,
+    n_symbols, n_dup_lines and n_repeat_words.
 
     n_repeat_words counts the words in windows of three that occur twice or more in the text.
     Windows are sorted by hash with their position, so the work stays near-linear in the text.
     """
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    counted = _with_words(documents.select("doc_id", "text")).withColumns({
+    counted = _with_words(documents).withColumns({
         "n_symbols": F.char_length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")),
         "lines": lines,
         "windows": F.expr("""
@@ -73,7 +74,7 @@ def quality_measures(documents: DataFrame) -> DataFrame:
         aggregate(arrays_zip(places, slice(places, 2, size(places))), 0L,
                   (n, p) -> n + least(3, coalesce(p.`1` - p.places, 3)))""")
     return counted.withColumn("ordered", ordered).withColumn("places", places).select(
-        "doc_id", "text", "words", "n_words", "word_chars",
+        *documents.columns, "n_words", "word_chars",
         F.coalesce(F.col("n_symbols").cast("long"), F.lit(0)).alias("n_symbols"),
         F.coalesce((F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"), F.lit(0)).alias("n_dup_lines"),
         F.coalesce(repeated, F.lit(0)).alias("n_repeat_words"))
@@ -98,14 +99,23 @@ def first_broken_rule(rules: list[Rule]) -> Column:
     return broken
 
 
+def _judged(documents: DataFrame, min_words: int, max_repeated: float) -> DataFrame:
+    rules = ordered_rules(documents)
+    failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
+    return quality_measures(documents).withColumn("base_failed", failed).withColumn(
+        "kept", F.when(F.col("base_failed"), False).otherwise(first_broken_rule(rules).isNull()))
+
+
 def quality_report(documents: DataFrame, min_words: int = 50, max_repeated: float = 0.5) -> DataFrame:
     """The measures of every document, whether they fail the base limits, and whether it is kept.
 
     A document fails the base limits with fewer than ``min_words`` words or with more than
     ``max_repeated`` of them in repeated windows; only the others are checked against the rules.
     """
-    rules = ordered_rules(documents)
-    failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    return quality_measures(documents).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        F.when(failed, False).otherwise(first_broken_rule(rules).isNull()).alias("kept"))
+    return _judged(documents.select("doc_id", "text"), min_words, max_repeated).drop("text")
+
+
+def good_documents(documents: DataFrame, min_words: int = 50, max_repeated: float = 0.5) -> DataFrame:
+    """The rows of ``documents`` that ``quality_report`` keeps, with all their columns."""
+    rows = documents.select("text", F.struct("*").alias("document"))
+    return _judged(rows, min_words, max_repeated).where("kept").select("document.*")

@@ -203,12 +203,14 @@ def _repeated_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
-    """(doc_id, text, places, spans): the repeated bytes of every document, still overlapping and in no order.
+    """(doc_id, text, rest, places, spans): the repeated bytes of every document, still overlapping and in no order.
 
     ``places`` are packed ranges and ``spans`` are (start, stop); ``_merged`` puts them together.
+    ``rest`` holds all columns but the text.
     """
-    texts = documents.select("doc_id", "text")
-    anchors = texts.where("doc_id is not null").mapInPandas(_ranges, "bucket int, refined long, doc_id long, place long")
+    rest = F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != "text"))
+    texts = documents.select("doc_id", "text", rest.alias("rest"))
+    anchors = documents.where("doc_id is not null").select("doc_id", "text").mapInPandas(_ranges, "bucket int, refined long, doc_id long, place long")
     found = (anchors.repartition("bucket").sortWithinPartitions("bucket", "refined", "doc_id", "place")
              .mapInPandas(_settled, "doc_id long, place long, bucket int"))
     by_document = found.groupBy("doc_id").agg(
@@ -259,6 +261,21 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     ).select("doc_id", "n_bytes", "r.kept", "r.removed")
 
 
+def _as_text(data: Column | str) -> Column:
+    """Bytes as text, without the characters that a cut left incomplete."""
+    @F.pandas_udf("string")
+    def of(values: pd.Series) -> pd.Series:
+        return values.map(lambda d: d.decode("utf-8", "ignore"))
+
+    return of(data)
+
+
+def remove_repeats(documents: DataFrame) -> DataFrame:
+    """``documents`` with the repeated bytes taken out of their texts."""
+    cleaned = repeated_spans(documents).select("rest", _removal().alias("r")).select("rest", _as_text("r.kept").alias("text"))
+    return cleaned.select(*(F.col("text") if c == "text" else F.col(f"rest.`{c}`") for c in documents.columns))
+
+
 def repeat_report(documents: DataFrame) -> DataFrame:
     """The size of what was removed from each document, and the digest of what is left."""
     return without_repeats(documents).select(
