@@ -304,10 +304,11 @@ def trade_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trade_ingest_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sales load run twice over the same answers on the same stored table."""
-    run_dir = new_run_dir(spark, "sales-load")
-    ingest.load_sales(spark, _trades_raw(spark, tables_dir), _trades(spark, tables_dir), run_dir)
-    return ingest.load_sales(spark, _trades_raw(spark, tables_dir), _trades(spark, tables_dir), run_dir).table
+    """The sales load applied to the stored table, and then again to the table it wrote."""
+    stored = f"{new_run_dir(spark, 'sales-load')}/table"
+    trade_ingest(spark, tables_dir).write.parquet(stored)
+    return ingest.load_sales(spark, _trades_raw(spark, tables_dir), spark.read.parquet(stored),
+                             new_run_dir(spark, "sales-load")).table
 
 
 # Streaming loads -----------------------------------------------------------------------

@@ -1,24 +1,10 @@
-"""Broadcast only sides whose size has been checked."""
+"""Broadcast only sides whose size is bounded."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension-like inputs (district rows, cohorts, request windows) stay far below this.
-DEFAULT_BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it is cheap for a real
-    dimension; a larger input is left to the optimizer (shuffle join, AQE).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def top_k_broadcast(df: DataFrame) -> DataFrame:
     """A result of ``limit(k)`` has at most k rows, so it can always be broadcast."""

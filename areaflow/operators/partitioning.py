@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 
 def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
+    """Round-robin ``df`` over the cluster's cores when it comes from fewer files.
 
     A raw-answer table written as one row group is read by one task, which would then
-    parse every XML body alone. Large inputs already span many splits and are left as
-    they are, so this adds no shuffle at scale.
+    parse every XML body alone. Large inputs come in many files and are left as they
+    are, so this adds no shuffle at scale. Listing the files starts no job.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if len(df.inputFiles()) < target:
         return df.repartition(target)
     return df

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from areaflow.functions.months import year_of_text_month
 from areaflow.functions.numbers import plain_int
-from areaflow.operators.bounded import broadcast_if_small
 
 PERIOD_FIRST, PERIOD_LAST = 202301, 202512
 
@@ -25,18 +24,21 @@ def district_rows(districts: DataFrame) -> DataFrame:
 
 
 def sales_in_period(trades: DataFrame, first: int = PERIOD_FIRST, last: int = PERIOD_LAST) -> DataFrame:
-    """Sales whose ``deal_date`` (as an integer month) lies in [first, last]."""
-    month = plain_int("deal_date")
-    return trades.filter(month.between(first, last))
+    """Sales whose ``deal_date`` (six digits) lies in [first, last].
+
+    The range on the text itself reaches the scan; the integer check then drops other text.
+    """
+    in_range = F.col("deal_date").between(str(first), str(last))
+    return trades.filter(in_range & plain_int("deal_date").between(first, last))
 
 
 def attach_district(counts: DataFrame, districts: DataFrame, code_col: str = "district_code") -> DataFrame:
     """Left-join rows to every district row whose code prefix equals ``code_col``.
 
-    Unmatched rows (or a NULL code) get district NULL. The dimension is broadcast
-    after its size is checked.
+    Unmatched rows (or a NULL code) get district NULL. Spark
+    broadcasts the dimension while it is small.
     """
-    dim = broadcast_if_small(district_rows(districts).select("code5", "district"))
+    dim = district_rows(districts).select("code5", "district")
     return counts.join(dim, counts[code_col] == dim["code5"], "left").drop("code5")
 
 

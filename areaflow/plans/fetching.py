@@ -45,7 +45,7 @@ def fetch_flow_requests(spark: SparkSession, requests: DataFrame, transport_fact
                         landing: str, concurrency: int = 8, policy: RetryPolicy = FLOW_RETRY,
                         sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """Send every planned flow request and land each attempt under ``landing``."""
-    answers = fetch_answers(requests, transport_factory, policy, FLOW_ANSWER_COLUMNS, concurrency, 0, sleep)
+    answers = fetch_answers(requests, transport_factory, policy, FLOW_ANSWER_COLUMNS, concurrency, sleep=sleep)
     answers.select("response_id", *FLOW_ANSWER_COLUMNS, "fetched_at", "http_status", "attempt", "body") \
         .write.mode("append").parquet(landing)
     return spark.read.parquet(landing)
@@ -76,14 +76,14 @@ def trade_request_fetch(spark: SparkSession, districts: DataFrame, transport_fac
     """
     cols = ["response_id", *TRADE_ANSWER_COLUMNS, "fetched_at", "http_status", "attempt", "body"]
 
-    def send(requests: DataFrame, pass_no: int) -> None:
+    def send(requests: DataFrame) -> None:
         if extra is not None:
             requests = requests.join(extra, ["lawd_cd", "deal_ymd", "num_of_rows"], "left")
-        fetch_answers(requests, transport_factory, TRADE_RETRY, TRADE_ANSWER_COLUMNS, concurrency, pass_no, sleep) \
+        fetch_answers(requests, transport_factory, TRADE_RETRY, TRADE_ANSWER_COLUMNS, concurrency, sleep=sleep) \
             .select(*cols).write.mode("append").parquet(landing)
 
-    send(trade_request_grid(spark, districts), 0)
+    send(trade_request_grid(spark, districts))
     refetch = trade_refetch_plan(spark.read.parquet(landing)).select(
         "lawd_cd", "deal_ymd", "page_no", F.col("num_of_rows").cast("int").alias("num_of_rows"))
-    send(refetch, 1)
+    send(refetch)
     return spark.read.parquet(landing)

@@ -10,20 +10,18 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from areaflow.operators.bounded import broadcast_if_small
 from areaflow.operators.columns import require_columns
 from areaflow.operators.conform import conform_flow_items, conform_trade_items
-from areaflow.operators.loads import absent_rows, insert_if_absent, read_folders, write_once
+from areaflow.operators.loads import absent_rows, insert_if_absent, read_folders
 from areaflow.plans.answers import FLOW_KEY, FLOW_REQUEST, TRADE_UNIT
 from areaflow.plans.reports import UNIT_KEY, monthly_units, rejected_unit_cells
-from areaflow.sources.tables import path_exists
-from areaflow.operators.partitioning import spread_if_narrow
+from areaflow.sources.tables import committed, path_exists, remove_folder
 from areaflow.sources.xml_answers import (
-    TRADE_TAGS, explode_items, flow_items, parse_flow_answers, parse_trade_answers,
+    TRADE_TAGS, explode_items, flow_tags, parse_flow_answers, parse_trade_answers,
 )
 
 FLOW_SCHEMA = T.StructType([
@@ -78,19 +76,29 @@ def flow_table(spark: SparkSession, base_paths: list[str], run_dir: str) -> Data
 
 def staged_flow_items(spark: SparkSession, answers: DataFrame, run_dir: str,
                       origin_is_mvin: bool = True) -> DataFrame:
-    """Land the raw answers, then parse and conform their items once (both steps restartable)."""
-    landing = f"{run_dir}/landing"
-    write_once(spread_if_narrow(answers), landing)
-    landed = spark.read.parquet(landing)
-    staged = f"{run_dir}/items"
-    keep = ["response_id", "fetched_at"]
-    write_once(conform_flow_items(flow_items(landed, keep, origin_is_mvin), keep + ["item_no"]), staged)
-    quarantine = f"{run_dir}/quarantine"
-    write_once(spark.read.parquet(staged).filter(F.col("reason").isNotNull()), f"{quarantine}/items")
-    unusable = (parse_flow_answers(landed).filter(F.col("status") != "ok")
-                .select("response_id", *FLOW_REQUEST, "http_status", "status"))
-    write_once(unusable, f"{quarantine}/answers")
-    return spark.read.parquet(staged)
+    """Items of all answers that loads of ``run_dir`` have been given, each answer parsed once.
+
+    Answers are known by response_id: calling again with the same ones parses nothing, and new
+    ones are added. Rejected items and unusable answers are listed under ``quarantine``.
+    """
+    parsed_dir, keep = f"{run_dir}/parsed", ["response_id", "fetched_at"]
+    new = answers
+    if committed(spark, parsed_dir):
+        new = answers.join(spark.read.parquet(parsed_dir).select("response_id"), "response_id", "left_anti")
+    parse_flow_answers(new).drop("body").write.mode("append").parquet(parsed_dir)
+    parsed = spark.read.parquet(parsed_dir)
+    items = conform_flow_items(explode_items(parsed, flow_tags(origin_is_mvin), keep), [*keep, "item_no"])
+    _append_new(items.filter(F.col("reason").isNotNull()), f"{run_dir}/quarantine/items", ["response_id", "item_no"])
+    unusable = parsed.filter(F.col("status") != "ok").select("response_id", *FLOW_REQUEST, "http_status", "status")
+    _append_new(unusable, f"{run_dir}/quarantine/answers", ["response_id"])
+    return items
+
+
+def _append_new(rows: DataFrame, target: str, keys: list[str]) -> None:
+    """Appends the rows whose keys ``target`` lacks, so that a repeated load lists nothing twice."""
+    if committed(rows.sparkSession, target):
+        rows = absent_rows(rows, rows.sparkSession.read.parquet(target), keys)
+    rows.write.mode("append").parquet(target)
 
 
 def flow_winners(items: DataFrame) -> DataFrame:
@@ -113,7 +121,8 @@ def load_flows(spark: SparkSession, answers: DataFrame, base_paths: list[str], r
     items = staged_flow_items(spark, answers, run_dir, origin_is_mvin)
     current = flow_table(spark, base_paths, run_dir)
     pending_dir = f"{run_dir}/pending-{uuid.uuid4().hex[:8]}"
-    absent_rows(flow_winners(items), current, FLOW_KEY).write.partitionBy("date").parquet(pending_dir)
+    (absent_rows(flow_winners(items), current, FLOW_KEY).hint("rebalance", "date")
+     .write.partitionBy("date").parquet(pending_dir))
     pending = read_folders(spark, FLOW_SCHEMA, [pending_dir])
     months = sorted(r["date"] for r in pending.select("date").distinct().collect())
     finished = True
@@ -123,6 +132,7 @@ def load_flows(spark: SparkSession, answers: DataFrame, base_paths: list[str], r
             break
         pending.filter(F.col("date") == month).write.mode("append").partitionBy("date").parquet(
             f"{run_dir}/table")
+    remove_folder(spark, pending_dir)
     added = (read_folders(spark, FLOW_SCHEMA, [f"{run_dir}/table"])
              .groupBy(F.col("date").alias("month")).agg(F.count(F.lit(1)).alias("rows_added")))
     return FlowLoad(flow_table(spark, base_paths, run_dir), added, finished)
@@ -150,31 +160,27 @@ def _sales_log(run_dir: str) -> tuple[str, str]:
 
 
 def append_trade_answers(spark: SparkSession, answers: DataFrame, run_dir: str) -> DataFrame:
-    """Log the complete answers of ``answers`` and their accepted items; return incomplete units.
+    """Log the complete answers of ``answers`` and their accepted items; return the units without one.
 
-    Answers are parsed once into a staged table. The log is keyed by response_id and
-    appended insert-if-absent, so replaying the same answers (a rerun, or a restarted
-    stream batch) adds nothing. Items are written before their answer row, and only
-    logged answers are read, so a stop between the two writes leaves no half-loaded
-    answer.
+    Logged answers are skipped before the parse, and the others are parsed once into a staged
+    table. Items are written before their answer row, and only logged answers are read, so a
+    stop between the two writes leaves no half-loaded answer. The returned district-months are
+    those of all answers seen so far that no load has completed yet.
     """
     staged_dir = f"{run_dir}/staged-{uuid.uuid4().hex[:8]}"
-    parse_trade_answers(spread_if_narrow(answers)).drop("body").write.parquet(staged_dir)
-    staged = spark.read.parquet(staged_dir)
-    complete = staged.filter(F.col("complete"))
-    items = conform_trade_items(explode_items(complete, TRADE_TAGS, ["response_id"]),
-                                ["response_id", "item_no"])
     answers_log, items_log = _sales_log(run_dir)
-    rejected = items.filter(F.col("reason").isNotNull())
-    rejected.write.mode("append").parquet(f"{run_dir}/quarantine/items")
-    accepted = items.filter(F.col("reason").isNull()).drop("reason")
-    logged_items = read_folders(spark, _LOG_ITEMS, [items_log]).select("response_id").distinct()
-    insert_if_absent(accepted, logged_items, ["response_id"], items_log)
     logged = read_folders(spark, _LOG_ANSWERS, [answers_log])
-    insert_if_absent(complete.select(*TRADE_UNIT, "response_id", "fetched_at"), logged,
-                     ["response_id"], answers_log)
-    units = staged.groupBy(*TRADE_UNIT).agg(F.bool_or(F.coalesce("complete", F.lit(False))).alias("_c"))
-    return units.filter(~F.col("_c")).select(*TRADE_UNIT)
+    _append_new(answers.select(*TRADE_UNIT).distinct(), f"{run_dir}/log/units", TRADE_UNIT)
+    new = answers.join(logged.select("response_id"), "response_id", "left_anti")
+    parse_trade_answers(new).drop("body").write.parquet(staged_dir)
+    complete = spark.read.parquet(staged_dir).filter(F.col("complete"))
+    items = conform_trade_items(explode_items(complete, TRADE_TAGS, ["response_id"]),
+                                ["response_id", "item_no"])
+    _append_new(items.filter(F.col("reason").isNotNull()), f"{run_dir}/quarantine/items", ["response_id", "item_no"])
+    _append_new(items.filter(F.col("reason").isNull()).drop("reason"), items_log, ["response_id", "item_no"])
+    complete.select(*TRADE_UNIT, "response_id", "fetched_at").write.mode("append").parquet(answers_log)
+    remove_folder(spark, staged_dir)
+    return absent_rows(spark.read.parquet(f"{run_dir}/log/units"), spark.read.parquet(answers_log), TRADE_UNIT)
 
 
 def sales_table(spark: SparkSession, base: DataFrame, run_dir: str) -> DataFrame:
@@ -190,17 +196,16 @@ def sales_table(spark: SparkSession, base: DataFrame, run_dir: str) -> DataFrame
     logged = spark.read.parquet(answers_log)
     latest = (logged.groupBy(*TRADE_UNIT).agg(F.max(F.struct("fetched_at", "response_id")).alias("_w"))
               .select(*TRADE_UNIT, F.col("_w.response_id").alias("response_id")))
-    # One chosen answer per district-month: a short list, broadcast so that a large
-    # answer's items are not shuffled into the task of their response_id.
-    chosen = broadcast_if_small(latest.select("response_id"))
-    items = spark.read.parquet(items_log).join(chosen, "response_id", "left_semi")
-    stats = items.agg(F.min("response_id").alias("r0"), F.max("item_no").alias("stride")).first()
+    items = spark.read.parquet(items_log).join(latest.select("response_id"), "response_id", "left_semi")
+    # Ids go on from the largest stored one: each answer gets a range as long as its items. The
+    # window sees one row per district-month.
+    before = Window.orderBy("response_id").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = items.groupBy("response_id").agg(F.max("item_no").cast("long").alias("_n")).select(
+        "response_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     base_max = base.agg(F.max("id")).first()[0] or 0
-    r0, stride = stats["r0"] or 0, stats["stride"] or 1
-    new_id = (F.lit(base_max + 1) + (F.col("response_id") - F.lit(r0)) * F.lit(stride)
-              + F.col("item_no") - F.lit(1))
-    new_rows = items.select(new_id.cast("long").alias("id"), *SALES_COLUMNS[1:])
-    units = broadcast_if_small(latest.select(F.col("lawd_cd").alias("_c"), F.col("deal_ymd").alias("_m")))
+    new_id = (F.lit(base_max) + F.col("_before") + F.col("item_no")).cast("long")
+    new_rows = items.join(ranges, "response_id").select(new_id.alias("id"), *SALES_COLUMNS[1:])
+    units = latest.select(F.col("lawd_cd").alias("_c"), F.col("deal_ymd").alias("_m"))
     kept = base.join(units, (base["district_code"] == units["_c"]) & (base["deal_date"] == units["_m"]),
                      "left_anti")
     return kept.select(*SALES_COLUMNS).unionByName(new_rows)
@@ -209,9 +214,7 @@ def sales_table(spark: SparkSession, base: DataFrame, run_dir: str) -> DataFrame
 def load_sales(spark: SparkSession, answers: DataFrame, base: DataFrame, run_dir: str) -> SalesLoad:
     """Replace each district-month that has a complete answer; keep every other stored row."""
     unreplaced = append_trade_answers(spark, answers, run_dir)
-    report = f"{run_dir}/quarantine/unreplaced_units"
-    unreplaced.write.mode("append").parquet(report)
-    return SalesLoad(sales_table(spark, base, run_dir), spark.read.parquet(report).distinct())
+    return SalesLoad(sales_table(spark, base, run_dir), unreplaced)
 
 
 # Monthly units and districts -----------------------------------------------------------
@@ -220,13 +223,10 @@ def load_monthly_units(spark: SparkSession, lines: DataFrame, run_dir: str,
                        base_paths: list[str] = ()) -> DataFrame:
     """Wide reports -> stored (month, district, units_sold), first report row per key winning."""
     require_columns(lines, ["file_name", "line_no", "line"])
-    landing = f"{run_dir}/landing"
-    write_once(lines, landing)
-    landed = spark.read.parquet(landing)
-    write_once(rejected_unit_cells(landed), f"{run_dir}/quarantine/cells")
+    _append_new(rejected_unit_cells(lines), f"{run_dir}/quarantine/cells", ["file_name", "line_no", "month"])
     target = f"{run_dir}/table"
     stored = read_folders(spark, UNITS_SCHEMA, list(base_paths) + [target])
-    insert_if_absent(monthly_units(landed), stored, UNIT_KEY, target)
+    insert_if_absent(monthly_units(lines), stored, UNIT_KEY, target)
     return read_folders(spark, UNITS_SCHEMA, list(base_paths) + [target])
 
 

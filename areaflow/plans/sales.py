@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from areaflow.functions.months import year_of_text_month
 from areaflow.functions.text import strip_text
 from areaflow.operators import sales as S
-from areaflow.operators.bounded import broadcast_if_small, top_k_broadcast
+from areaflow.operators.bounded import top_k_broadcast
 from areaflow.operators.change import change_and_direction, previous_period_value, rank_within
 from areaflow.operators.ordering import order_year_measure, top_k
 from areaflow.operators.reuse import computed_once
@@ -71,7 +71,7 @@ def trade_orphan_codes(trades: DataFrame, districts: DataFrame) -> DataFrame:
     per_code = (trades.groupBy("district_code")
                 .agg(F.count(F.lit(1)).alias("sales"),
                      F.min("deal_date").alias("first_month"), F.max("deal_date").alias("last_month")))
-    dim = broadcast_if_small(S.district_rows(districts).select("code5"))
+    dim = S.district_rows(districts).select("code5")
     return per_code.join(dim, per_code["district_code"] == dim["code5"], "left_anti")
 
 

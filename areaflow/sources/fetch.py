@@ -12,6 +12,7 @@ put into a column or an error message.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import socket
 import sys
@@ -19,6 +20,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -140,16 +142,17 @@ def _ship_by_value(transport_factory: Callable) -> None:
 
 
 def fetch_answers(requests: DataFrame, transport_factory: Callable[[], Transport], policy: RetryPolicy,
-                  request_columns: list[str], concurrency: int | None = None, pass_no: int = 0,
+                  request_columns: list[str], concurrency: int | None = None, run_id: str | None = None,
                   sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """Send every request row and return one row per attempt.
 
     Output: ``request_columns`` plus response_id, fetched_at, http_status (NULL on a
-    time-out), attempt and body. ``response_id`` is unique within a pass: it combines
-    ``pass_no``, the task's partition and a counter, and is the same when a failed
-    task is retried.
+    time-out), attempt and body. ``response_id`` is a hash of ``run_id`` (by default a new
+    one for each call), the task's partition and a counter. Runs therefore never share an
+    id, and a task that is tried again gives the same ids.
     """
     _ship_by_value(transport_factory)
+    run_id = run_id or uuid.uuid4().hex
     in_fields = {f.name: f for f in requests.schema.fields}
     schema = T.StructType([in_fields[c] for c in request_columns] + ATTEMPT_FIELDS)
     names = schema.fieldNames()
@@ -163,7 +166,8 @@ def fetch_answers(requests: DataFrame, transport_factory: Callable[[], Transport
             rows = []
             for rec in pdf.to_dict("records"):
                 for a in attempt_request(rec, transport, policy, sleep):
-                    rid = (pass_no << 48) | (part << 24) | counter
+                    digest = hashlib.blake2b(f"{run_id}/{part}/{counter}".encode(), digest_size=8).digest()
+                    rid = int.from_bytes(digest, "big") >> 1
                     counter += 1
                     rows.append({**{c: rec[c] for c in request_columns}, "response_id": rid, **a})
             out = pd.DataFrame(rows, columns=names)

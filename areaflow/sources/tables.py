@@ -2,16 +2,8 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-# Stored and raw tables the jobs read, by file name (``<name>.parquet``).
-TABLES = (
-    "district_codes", "population_flow", "move_responses", "apt_trades",
-    "trade_responses", "unit_report_lines",
-)
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -35,5 +27,7 @@ def committed(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
 
 
-def local_or_remote(path: str) -> str:
-    return path if "://" in path else os.path.abspath(path)
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller itself wrote in this run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

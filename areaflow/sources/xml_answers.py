@@ -53,6 +53,12 @@ _XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
 _ROOT_PATTERN = r"^(?:\x{FEFF}|\s|<\?(?s:.*?)\?>|<!--(?s:.*?)-->|<!DOCTYPE[^>]*>)*<([A-Za-z_][-\w.:]*)"
 
 
+# The whole text up to its end: what may precede the root, the root up to its first closing tag
+# (the services never nest the root's name), then only white space, comments and instructions.
+_WHOLE_DOCUMENT = (_ROOT_PATTERN + r"""(?:\s(?:[^>"']|"[^"]*"|'[^']*')*?)?(?:/>|>(?>(?s:.*?)</\1\s*>))"""
+                   r"(?:\s++|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*+\z")
+
+
 def _item_type(tags: dict[str, str]) -> str:
     return "array<struct<" + ",".join(f"{t}:string" for t in tags) + ">>"
 
@@ -85,7 +91,7 @@ def _parse(answers: DataFrame, tags: dict[str, str], bare_body_root: bool) -> Da
     once = F.array(F.struct(x.alias("_x"), root_element(F.col("body")).alias("_root")))
     parsed = spread_if_narrow(answers).select("*", F.inline_outer(once))
     well_formed = (F.col("body").isNotNull() & F.col("_x").isNotNull()
-                   & F.col(f"_x.{_CORRUPT}").isNull())
+                   & F.col(f"_x.{_CORRUPT}").isNull() & F.col("body").rlike(_WHOLE_DOCUMENT))
     return parsed.withColumn("well_formed", F.coalesce(well_formed, F.lit(False)))
 
 

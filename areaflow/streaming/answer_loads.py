@@ -108,8 +108,7 @@ def stream_trade_answers(spark: SparkSession, source: str, base: DataFrame, run_
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        unreplaced = append_trade_answers(batch.sparkSession, batch, run_dir)
-        unreplaced.write.mode("overwrite").parquet(f"{run_dir}/quarantine/unreplaced/batch_id={batch_id}")
+        append_trade_answers(batch.sparkSession, batch, run_dir)
 
     _run(_answer_stream(spark, source, max_files_per_batch), handle, f"{run_dir}/checkpoint",
          max_files_per_batch)
