@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LENGTH = 100
-GRAM = 24
+GRAM = 32
 WINDOWS = LENGTH - GRAM + 1
 #: Bytes that are hashed at once, so that the arrays stay in a core's cache.
 CHUNK = 1 << 16
