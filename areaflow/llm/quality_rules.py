@@ -118,4 +118,6 @@ def quality_report(documents: DataFrame, min_words: int = 50, max_repeated: floa
 def good_documents(documents: DataFrame, min_words: int = 50, max_repeated: float = 0.5) -> DataFrame:
     """The rows of ``documents`` that ``quality_report`` keeps, with all their columns."""
     rows = documents.select("text", F.struct("*").alias("document"))
-    return _judged(rows, min_words, max_repeated).where("kept").select("document.*")
+    # A filter is not pushed below a generator; below the projections, it would count every text many times.
+    judged = _judged(rows, min_words, max_repeated).select(F.inline(F.array(F.struct("document", "kept"))))
+    return judged.where("kept").select("document.*")
