@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from areaflow.plans import answers, catalog, comparison, ingest, movement, reports, requests, sales
+from areaflow.plans import answers, catalog, comparison, ingest, movement, quality, reports, requests, sales, trends
 from areaflow.session import new_run_dir
 from areaflow.streaming import answer_loads
 from areaflow.sources.tables import read_table, table_path
@@ -81,6 +81,10 @@ def district_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movement.district_series(_flows(spark, tables_dir))
 
 
+def movement_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movement.movement_change_drivers(_flows(spark, tables_dir))
+
+
 def distinct_flow_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movement.distinct_flow_districts(_flows(spark, tables_dir))
 
@@ -222,6 +226,25 @@ def trade_price_percentiles_approx(spark: SparkSession, tables_dir: str) -> Data
     return answers.trade_price_percentiles_approx(_trades_raw(spark, tables_dir))
 
 
+def _all_trades_raw(spark: SparkSession, d: str) -> DataFrame:
+    return answers.all_trade_answers(read_table(spark, d, "trade_archive"), _trades_raw(spark, d))
+
+
+def district_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answers.district_price_index(_all_trades_raw(spark, tables_dir))
+
+
+def district_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.district_trends(_flows(spark, tables_dir), _trades(spark, tables_dir),
+                                  _districts(spark, tables_dir), _all_trades_raw(spark, tables_dir))
+
+
+def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.data_quality_report(
+        _moves_raw(spark, tables_dir), _flows(spark, tables_dir), _trades_raw(spark, tables_dir),
+        _trades(spark, tables_dir), _districts(spark, tables_dir), _lines(spark, tables_dir))
+
+
 # District dimension and request plans --------------------------------------------------
 
 def district_name_to_code(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
-"""Small aggregates that one plan reads in several branches, computed once."""
+"""Intermediate results that one plan reads in several branches, computed once."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
@@ -10,19 +9,9 @@ def computed_once(df: DataFrame) -> DataFrame:
     """``df`` checkpointed (reliably, in the shared checkpoint folder) and read back from there.
 
     Used for aggregates with one row per district and period that a plan needs in
-    several branches, such as a top-k cohort and the rows that the cohort selects.
-    Each branch prunes different columns, so Spark cannot reuse one exchange for them
-    and would scan the base table once per branch. Checkpointing scans the base table
-    once. Unlike a local checkpoint, the files survive lost executors.
-
-    A session that names no checkpoint folder gets a persisted copy (memory, then
-    disk) instead: the aggregate is still computed once, but lost executors recompute
-    their part from lineage.
+    several branches, such as a top-k cohort and the rows that the cohort selects, and for
+    parsed answers. Each branch prunes different columns, so Spark cannot reuse one exchange
+    for them and would scan the base table once per branch. The files survive lost executors.
+    A session without a checkpoint folder gets Spark's error that names the missing setting.
     """
-    try:
-        has_folder = df.sparkSession.sparkContext.getCheckpointDir() is not None
-    except Exception:
-        has_folder = False
-    if has_folder:
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df.checkpoint()

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areaflow.functions.text import UNICODE_WHITESPACE
-from areaflow.functions.numbers import plain_long
+from areaflow.functions.numbers import plain_int, plain_long
 from areaflow.operators.change import change_and_direction, previous_period_value
 from areaflow.operators.conform import conform_flow_items, conform_trade_items
+from areaflow.operators.reuse import computed_once
 from areaflow.operators.sales import attach_district
 from areaflow.sources.xml_answers import (
     TRADE_TAGS, explode_items, flow_items, parse_flow_answers, parse_trade_answers, trade_items,
@@ -148,19 +149,27 @@ def chosen_trade_answers(answers: DataFrame) -> DataFrame:
                       F.col("_w.fetched_at").alias("fetched_at"))
 
 
+def all_trade_answers(archive: DataFrame, answers: DataFrame) -> DataFrame:
+    """Archived and current sale answers together; ``preferred`` is 1 for the current ones."""
+    return archive.withColumn("preferred", F.lit(0)).unionByName(answers.withColumn("preferred", F.lit(1)))
+
+
 def chosen_trade_items(answers: DataFrame) -> DataFrame:
     """Accepted items of the chosen answer of every district-month, with the raw price text.
 
-    The answers are parsed once; ``max_by`` keeps, per district-month, the item array of
-    the latest complete answer in a single aggregate (partial per task), so no join
-    back to the raw answers is needed.
+    The complete answer fetched last is chosen, then the one with the larger response_id, then
+    the one with the larger ``preferred`` if the answers have that column.
+
+    The answers are parsed once, into the shared checkpoint folder. Only narrow rows (unit,
+    fetch time, ids) are aggregated to choose the answers; item arrays are never sorted.
     """
-    complete = parse_trade_answers(answers).filter(F.col("complete"))
-    won = (complete.groupBy(*TRADE_UNIT)
-           .agg(F.max_by(F.struct("response_id", "item_array"),
-                         F.struct("fetched_at", "response_id")).alias("_w"))
-           .select(F.col("_w.response_id").alias("response_id"), F.col("_w.item_array").alias("item_array")))
-    items = explode_items(won, TRADE_TAGS, ["response_id"])
+    order = ["fetched_at", "response_id", *(c for c in answers.columns if c == "preferred")]
+    complete = computed_once(parse_trade_answers(answers).filter(F.col("complete")).select(
+        *TRADE_UNIT, *order, "item_array", F.monotonically_increasing_id().alias("_row")))
+    chosen = (complete.groupBy(*TRADE_UNIT)
+              .agg(F.max(F.struct(*order, "_row")).alias("_w"))
+              .select(F.col("_w._row").alias("_row")))
+    items = explode_items(complete.join(chosen, "_row", "left_semi"), TRADE_TAGS, ["response_id"])
     conformed = conform_trade_items(items, ["response_id", "item_no", "deal_amount"])
     return conformed.filter(F.col("reason").isNull()).drop("reason")
 
@@ -205,6 +214,37 @@ def complex_price_change(answers: DataFrame) -> DataFrame:
         "change", "direction")
 
 
+def district_price_index(answers: DataFrame) -> DataFrame:
+    """Yearly price index per district code from complexes sold in consecutive years.
+
+    ``link`` is the geometric mean, over complexes sold in this and the previous calendar year,
+    of the ratio of their median prices; a changing mix of complexes does not move it. The
+    index starts at 100 and multiplies the links; after a year without a link it is NULL.
+    """
+    priced = _priced(chosen_trade_items(answers)).filter(
+        (F.col("price") > 0) & F.col("district_code").isNotNull() & F.col("apt_name").isNotNull())
+    yearly = (priced.groupBy("district_code", "apt_name", F.substring("deal_date", 1, 4).cast("int").alias("year"))
+              .agg(F.percentile("price", 0.5).alias("value"))
+              .withColumn("complex", F.struct("district_code", "apt_name")))
+    ratio = F.ln(F.col("value") / F.col("previous"))
+    links = (previous_period_value(yearly, "complex", "year", "value", "previous")
+             .groupBy("district_code", "year")
+             .agg(F.count("previous").alias("complexes"), F.avg(ratio).alias("log_link")))
+    # One row per district and year. The first year never has a link, so one missing link is expected.
+    so_far = Window.partitionBy("district_code").orderBy("year")
+    unbroken = F.count_if(F.col("log_link").isNull()).over(so_far) == 1
+    total = F.coalesce(F.sum("log_link").over(so_far), F.lit(0.0))
+    return links.select("district_code", "year", "complexes", F.exp("log_link").alias("link"),
+                        F.when(unbroken, 100 * F.exp(total)).alias("price_index"))
+
+
+def monthly_median_prices(answers: DataFrame, districts: DataFrame) -> DataFrame:
+    """Median price per named district and month (yyyymm) from the chosen answers."""
+    priced = attach_district(_priced(chosen_trade_items(answers)), districts).filter(F.col("district").isNotNull())
+    return priced.groupBy("district", plain_int("deal_date").alias("month")).agg(
+        F.percentile("price", 0.5).alias("median_price"))
+
+
 def trade_price_percentiles_approx(answers: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Exact sales and approximate p50 and p90 price per district code and month."""
     priced = _priced(chosen_trade_items(answers))

@@ -9,7 +9,7 @@ flow table is scanned once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areaflow.functions.months import year_of_int_month
@@ -164,6 +164,44 @@ def district_series(flows: DataFrame, cutoff: int = DEFAULT_CUTOFF, k: int = 5)
             .agg(F.array_sort(F.collect_list(point)).alias("series")))
 
 
+def movement_change_drivers(flows: DataFrame, cutoff: int = DEFAULT_CUTOFF, k: int = 5) -> DataFrame:
+    """Which other districts account for each year's change of a focus district's outflow and inflow.
+
+    One row per far end of the moves, its people in the year and in the year before, and its
+    share of the whole change. Years whose previous calendar year has no moves are left out.
+    """
+    totals = computed_once(yearly_directed_totals(flows, cutoff))
+    cohort = top_k_broadcast(_focus(totals, k).select("district"))
+    years = totals.select("year").distinct()
+    compared = years.join(years.select((F.col("year") + 1).alias("year")), "year", "left_semi")
+
+    def side(direction: str, own: str, other: str) -> Column:
+        return F.struct(F.lit(direction).alias("direction"), F.col(f"{own}_district").alias("district"),
+                        F.col(f"{other}_province").alias("other_province"),
+                        F.col(f"{other}_district").alias("other_district"))
+
+    people, none = F.col("total_people").cast("long"), F.lit(None).cast("long")
+    sides = moves(flows, cutoff).select(
+        year_of_int_month("date").alias("moved"), "total_people",
+        F.inline(F.array(side("out", "from", "to"), side("in", "to", "from")))).join(cohort, "district", "left_semi")
+    ends = ["district", "direction", "other_province", "other_district"]
+    yearly = sides.groupBy(*ends, "moved").agg(F.coalesce(F.sum(people), F.lit(0).cast("long")).alias("people"))
+    # Each yearly sum counts for its own year and, as the earlier value, for the next one.
+    both = yearly.select(*ends, F.inline(F.array(
+        F.struct(F.col("moved").alias("year"), F.col("people").alias("now"), none.alias("before")),
+        F.struct((F.col("moved") + 1).alias("year"), none.alias("now"), F.col("people").alias("before")))))
+    zero = F.lit(0).cast("long")
+    changes = (both.join(compared, "year", "left_semi").groupBy(*ends, "year")
+               .agg(F.coalesce(F.sum("now"), zero).alias("people"), F.coalesce(F.sum("before"), zero).alias("prev_people"))
+               .withColumn("change", F.col("people") - F.col("prev_people")))
+    group = Window.partitionBy("district", "direction", "year")
+    whole = F.sum("change").over(group)
+    return changes.select(
+        "district", "direction", "year", "other_province", "other_district", "people", "prev_people", "change",
+        F.try_divide(F.col("change").cast("double"), whole.cast("double")).alias("share"),
+        F.rank().over(group.orderBy(F.abs("change").desc())).cast("int").alias("rank"))
+
+
 def distinct_flow_districts(flows: DataFrame) -> DataFrame:
     """Districts found as origin or destination, with their number of provinces and months."""
     sides = F.array(

@@ -1,25 +1,12 @@
-"""Shared aggregates: checkpointed with a checkpoint folder, persisted without one."""
+"""Shared intermediate results are cut from their lineage by a reliable checkpoint."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-
 from areaflow.operators.reuse import computed_once
 
 
-def test_checkpointed_when_a_folder_is_set(spark):
+def test_result_is_read_from_the_checkpoint(spark):
     df = spark.range(100).selectExpr("id % 7 AS k").groupBy("k").count()
     once = computed_once(df)
     assert "LogicalRDD" in once._jdf.queryExecution().analyzed().toString()
     assert sorted(r.k for r in once.collect()) == list(range(7))
-
-
-def test_persisted_when_no_folder_is_set(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    df = spark.range(100).selectExpr("id % 5 AS k").groupBy("k").count()
-    once = computed_once(df)
-    try:
-        assert once.storageLevel == StorageLevel.MEMORY_AND_DISK
-        assert sorted(r.k for r in once.collect()) == list(range(5))
-    finally:
-        once.unpersist()
