@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from areaflow.plans import answers, catalog, comparison, ingest, movement, quality, reports, requests, sales, trends
+from areaflow.plans import (
+    answers, catalog, comparison, ingest, movement, quality, refresh, reports, requests, sales, trends,
+)
 from areaflow.session import new_run_dir
 from areaflow.streaming import answer_loads
 from areaflow.sources.tables import read_table, table_path
@@ -329,11 +331,20 @@ def trade_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trade_ingest_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales load applied to the stored table, and then again to the table it wrote."""
     stored = f"{new_run_dir(spark, 'sales-load')}/table"
-    trade_ingest(spark, tables_dir).write.parquet(stored)
+    ingest.load_sales(spark, _trades_raw(spark, tables_dir), _trades(spark, tables_dir),
+                      new_run_dir(spark, "sales-load")).with_units.write.parquet(stored)
     return ingest.load_sales(spark, _trades_raw(spark, tables_dir), spark.read.parquet(stored),
                              new_run_dir(spark, "sales-load")).table
 
 
+def monthly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything delivered loaded into the four stored tables, then sales beside movement over them."""
+    stored = {"flows": table_path(tables_dir, "population_flow"), "sales": table_path(tables_dir, "apt_trades")}
+    return refresh.monthly_refresh(
+        spark, _moves_raw(spark, tables_dir), _trades_raw(spark, tables_dir), _districts(spark, tables_dir),
+        _lines(spark, tables_dir), stored, new_run_dir(spark, "monthly-refresh"))
+
+
 # Streaming loads -----------------------------------------------------------------------
 
 def flow_response_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -142,9 +142,10 @@ def load_flows(spark: SparkSession, answers: DataFrame, base_paths: list[str], r
 
 @dataclass
 class SalesLoad:
-    """Result of a sales load: the stored table and the units it could not replace."""
+    """Result of a sales load: the table, the same with each sale's request, and the units it could not replace."""
 
     table: DataFrame
+    with_units: DataFrame
     unreplaced_units: DataFrame
 
 
@@ -183,20 +184,27 @@ def append_trade_answers(spark: SparkSession, answers: DataFrame, run_dir: str)
     return absent_rows(spark.read.parquet(f"{run_dir}/log/units"), spark.read.parquet(answers_log), TRADE_UNIT)
 
 
-def sales_table(spark: SparkSession, base: DataFrame, run_dir: str) -> DataFrame:
+def sales_with_units(spark: SparkSession, base: DataFrame, run_dir: str) -> DataFrame:
     """Stored sales with every logged district-month replaced by its latest complete answer.
 
     A district-month's rows are the accepted items of its complete answer with the
-    latest fetch time (then larger response_id); stored rows of that district code and
-    month are dropped. New ids follow the largest stored id and are unique.
+    latest fetch time (then larger response_id); stored rows of that district-month
+    are dropped. New ids follow the largest stored id and are unique.
+
+    The columns lawd_cd and deal_ymd tell which request a sale came from, since its own code or
+    month may be missing or differ. Store them with the table, so that the next load replaces
+    those sales too. Where ``base`` lacks them, the sale's own code and month count.
     """
     answers_log, items_log = _sales_log(run_dir)
+    own = dict(zip(TRADE_UNIT, ("district_code", "deal_date"), strict=True))
+    base = base.select(*SALES_COLUMNS, *(
+        F.coalesce(*(c for c in (unit, column) if c in base.columns)).alias(unit) for unit, column in own.items()))
     if not path_exists(spark, answers_log):
-        return base.select(*SALES_COLUMNS)
+        return base
     logged = spark.read.parquet(answers_log)
     latest = (logged.groupBy(*TRADE_UNIT).agg(F.max(F.struct("fetched_at", "response_id")).alias("_w"))
               .select(*TRADE_UNIT, F.col("_w.response_id").alias("response_id")))
-    items = spark.read.parquet(items_log).join(latest.select("response_id"), "response_id", "left_semi")
+    items = spark.read.parquet(items_log).join(latest, "response_id")
     # Ids go on from the largest stored one: each answer gets a range as long as its items. The
     # window sees one row per district-month.
     before = Window.orderBy("response_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -204,17 +212,20 @@ def sales_table(spark: SparkSession, base: DataFrame, run_dir: str) -> DataFrame
         "response_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     base_max = base.agg(F.max("id")).first()[0] or 0
     new_id = (F.lit(base_max) + F.col("_before") + F.col("item_no")).cast("long")
-    new_rows = items.join(ranges, "response_id").select(new_id.alias("id"), *SALES_COLUMNS[1:])
-    units = latest.select(F.col("lawd_cd").alias("_c"), F.col("deal_ymd").alias("_m"))
-    kept = base.join(units, (base["district_code"] == units["_c"]) & (base["deal_date"] == units["_m"]),
-                     "left_anti")
-    return kept.select(*SALES_COLUMNS).unionByName(new_rows)
+    new_rows = items.join(ranges, "response_id").select(new_id.alias("id"), *SALES_COLUMNS[1:], *TRADE_UNIT)
+    return base.join(latest, TRADE_UNIT, "left_anti").unionByName(new_rows)
+
+
+def sales_table(spark: SparkSession, base: DataFrame, run_dir: str) -> DataFrame:
+    """``sales_with_units`` without the columns of the request."""
+    return sales_with_units(spark, base, run_dir).select(*SALES_COLUMNS)
 
 
 def load_sales(spark: SparkSession, answers: DataFrame, base: DataFrame, run_dir: str) -> SalesLoad:
     """Replace each district-month that has a complete answer; keep every other stored row."""
     unreplaced = append_trade_answers(spark, answers, run_dir)
-    return SalesLoad(sales_table(spark, base, run_dir), unreplaced)
+    table = sales_with_units(spark, base, run_dir)
+    return SalesLoad(table.select(*SALES_COLUMNS), table, unreplaced)
 
 
 # Monthly units and districts -----------------------------------------------------------

@@ -1,4 +1,4 @@
-"""Whole runs: plan the requests, fetch them, land the answers and load them into the stored table."""
+"""Whole runs: plan the requests, fetch them, land the answers and load them into the stored tables."""
 
 from __future__ import annotations
 
@@ -7,8 +7,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from areaflow.operators.loads import read_folders
+from areaflow.plans.comparison import transactions_vs_turnover
 from areaflow.plans.fetching import flow_request_fetch, trade_request_fetch
-from areaflow.plans.ingest import FlowLoad, SalesLoad, load_flows, load_sales
+from areaflow.plans.ingest import (
+    DISTRICTS_SCHEMA, FLOW_SCHEMA, SALES_SCHEMA, FlowLoad, SalesLoad, load_districts, load_flows, load_monthly_units,
+    load_sales,
+)
 from areaflow.sources.fetch import Transport
 
 
@@ -30,3 +35,30 @@ def refresh_sales(spark: SparkSession, districts: DataFrame, transport_factory:
     """
     answers = trade_request_fetch(spark, districts, transport_factory, f"{run_dir}/answers", sleep=sleep)
     return load_sales(spark, answers, base, run_dir)
+
+
+def monthly_refresh(spark: SparkSession, flow_answers: DataFrame, trade_answers: DataFrame, districts: DataFrame,
+                    report_lines: DataFrame, stored: dict[str, str], target: str) -> DataFrame:
+    """Brings the four stored tables up to date and compares sales with movement over them.
+
+    ``stored`` names the folders of the tables so far: flows, sales, districts and monthly_units;
+    a table without one starts empty. The refreshed tables are written to ``target/<name>``, so
+    the next run takes those as ``stored``. What is rejected lies with its reason under
+    ``target/load/<name>/quarantine``. A stopped run leaves the earlier tables as they were.
+    """
+    def base(name: str) -> list[str]:
+        return [stored[name]] if name in stored else []
+
+    def work(name: str) -> str:
+        return f"{target}/load/{name}"
+
+    flows = load_flows(spark, flow_answers, base("flows"), work("flows")).table
+    flows.hint("rebalance", "date").write.partitionBy("date").parquet(f"{target}/flows")
+    sales = spark.read.parquet(stored["sales"]) if "sales" in stored else spark.createDataFrame([], SALES_SCHEMA)
+    load_sales(spark, trade_answers, sales, work("sales")).with_units.write.parquet(f"{target}/sales")
+    load_districts(spark, districts, work("districts"), base("districts")).write.parquet(f"{target}/districts")
+    load_monthly_units(spark, report_lines, work("monthly_units"), base("monthly_units")).write.parquet(
+        f"{target}/monthly_units")
+    return transactions_vs_turnover(
+        read_folders(spark, FLOW_SCHEMA, [f"{target}/flows"]), read_folders(spark, SALES_SCHEMA, [f"{target}/sales"]),
+        read_folders(spark, DISTRICTS_SCHEMA, [f"{target}/districts"]))
