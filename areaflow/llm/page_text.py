@@ -3,13 +3,18 @@
 A page is a stream of text blocks, each named by the elements around it. Repeated blocks and
 groups of blocks become one repeated item. The streams of a host are aligned one after the
 other: what only some of them have becomes optional, and text that differs becomes a slot. The
-result is a union-free regular expression of the host's pages, its wrapper. Text that never
-changes and lists of links are the host's own, not the article's.
+result is a union-free regular expression of the host's pages, its wrapper.
+
+Every page is aligned with its host's wrapper. A block that says the same at the same place on all
+pages, or is part of a list of links, is the host's own; slots and repeated groups hold the
+article. Elements and class words only tell which of them: those of surroundings are left out,
+unless they hold nearly all the text that changes, and an article element is preferred where it
+holds most of the rest.
 
 Wrappers are aligned in groups of pages first and then with each other, so a host with very
 many pages is spread over many tasks.
 
-Null pages count as empty; pages without a host get no wrapper and follow the element rules alone.
+Null pages count as empty; a page without a host is its own wrapper.
 """
 
 from __future__ import annotations
@@ -17,9 +22,12 @@ from __future__ import annotations
 import html as entities
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from itertools import islice
+from typing import NamedTuple
 
 import pandas as pd
 import xxhash
@@ -39,14 +47,18 @@ HIDDEN = frozenset("script style noscript template title textarea svg math ifram
 #: Elements that end an open one of the same kind.
 SIBLINGS = frozenset("p li dt dd tr td th option".split())
 #: Elements that hold what surrounds an article. A header does too, unless it is the article's own.
-AROUND = frozenset("nav footer aside form menu dialog".split())
-#: The same, as words of a class, id or role.
+AROUND = frozenset("nav footer aside menu dialog".split())
+#: The same for a form and for words of a class, id or role, which may also hold the whole page.
 AROUND_NAMES = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices "
     "pager pagination popup promo promoted related replies reply search share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split())
 ARTICLE = frozenset({"article", "main"})
+#: The part of a host's changing text that makes an element the frame of its pages.
+FRAME_SHARE = 0.9
+#: Pages that must agree before a text counts as the host's own.
+LEAST_PAGES = 3
 LONGEST_GROUP = 4
 #: Pages of one host that are aligned in one group.
 PAGE_GROUPS = 64
@@ -58,17 +70,19 @@ def _names(attributes: str) -> str:
 
 
 @lru_cache(maxsize=10_000)
-def _surrounds(path: tuple[str, ...]) -> bool:
-    """Whether one of the elements around a block says that it is no part of an article."""
-    within = False
-    for element in path:
+def _place(path: tuple[str, ...], frames: frozenset[tuple[str, ...]]) -> int:
+    """What the elements around a block say of it: 1 in an article, -1 in its surroundings, else 0."""
+    place = 0
+    for depth, element in enumerate(path, 1):
         tag, _, names = element.partition(".")
         parts = {part.lower() for part in NAME_PART.findall(names)}
-        header = (tag == "header" or "header" in parts) and not within
-        if header or tag in AROUND or tag not in ("html", "body") and parts & AROUND_NAMES:
-            return True
-        within |= tag in ARTICLE
-    return False
+        header = (tag == "header" or "header" in parts) and not place
+        named = tag == "form" or tag not in ("html", "body") and parts & AROUND_NAMES
+        if tag in AROUND or (header or named) and path[:depth] not in frames:
+            return -1
+        if tag in ARTICLE:
+            place = 1
+    return place
 
 
 def find_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
@@ -114,10 +128,13 @@ def find_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     return blocks
 
 
-def _stream(page: str) -> list[dict]:
-    """A page as a wrapper: items of block names, with runs of equal items made one repeated item."""
-    items = [{"names": ["/".join(path)], "text": xxhash.xxh64_intdigest(text) >> 1, "size": len(text), "links": links,
-              "repeated": False, "optional": False} for path, text, links in find_blocks(page)]
+def _stream(blocks: list[tuple[tuple[str, ...], str, int]]) -> list[dict]:
+    """A page as a wrapper: items of block names, with runs of equal items made one repeated item.
+
+    ``fixed`` has the digests and sizes of the texts that all pages have in the item.
+    """
+    items = [{"names": ["\t".join(path)], "fixed": {xxhash.xxh64_hexdigest(text): len(text)}, "size": len(text),
+              "links": links, "blocks": 1, "repeated": False, "optional": False} for path, text, links in blocks]
     for width in range(1, LONGEST_GROUP + 1):
         out: list[dict] = []
         names: list[list[str]] = []
@@ -130,8 +147,9 @@ def _stream(page: str) -> list[dict]:
                 after += width
             if after > k + width:
                 run = items[k:after]
-                out.append({"names": sum(key, []), "text": None, "size": sum(i["size"] for i in run),
-                            "links": sum(i["links"] for i in run), "repeated": True, "optional": False})
+                out.append({"names": sum(key, []), "fixed": {d: n for i in run for d, n in i["fixed"].items()},
+                            **{k: sum(i[k] for i in run) for k in ("size", "links", "blocks")},
+                            "repeated": True, "optional": False})
                 k = after
             else:
                 out.append(items[k])
@@ -140,14 +158,17 @@ def _stream(page: str) -> list[dict]:
     return items
 
 
+def _keys(items: list[dict]) -> list[str]:
+    return ["\n".join(i["names"]) for i in items]
+
+
 def _aligned(wrapper: list[dict], other: list[dict]) -> list[dict]:
     """One wrapper for the pages of both: mismatches become optional items, differing texts become slots."""
-    keys = [["\n".join(i["names"]) for i in side] for side in (wrapper, other)]
     out = []
-    for kind, a, b, c, d in SequenceMatcher(None, *keys, autojunk=False).get_opcodes():
+    for kind, a, b, c, d in SequenceMatcher(None, _keys(wrapper), _keys(other), autojunk=False).get_opcodes():
         if kind == "equal":
-            out += [{"names": x["names"], "text": x["text"] if x["text"] == y["text"] else None,
-                     "size": x["size"] + y["size"], "links": x["links"] + y["links"],
+            out += [{"names": x["names"], "fixed": {d: n for d, n in x["fixed"].items() if d in y["fixed"]},
+                     **{k: x[k] + y[k] for k in ("size", "links", "blocks")},
                      "repeated": x["repeated"] or y["repeated"], "optional": x["optional"] or y["optional"]}
                     for x, y in zip(wrapper[a:b], other[c:d], strict=True)]
         else:
@@ -169,7 +190,7 @@ def _page_streams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found: dict[tuple[str, str], tuple[list[dict], int]] = {}
         for host, page in zip(batch["host"], batch["html"], strict=True):
-            stream = _stream(page or "")
+            stream = _stream(find_blocks(page or ""))
             key = (host, json.dumps([i["names"] for i in stream]))
             whole, pages = found.get(key, (stream, 0))
             found[key] = (_aligned(whole, stream) if pages else stream, pages + 1)
@@ -186,29 +207,67 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
         _align_group, schema)
 
 
+class HostRules(NamedTuple):
+    """What a host's wrapper says of the blocks aligned with each of its items, and of the elements around them."""
+
+    keys: list[str]
+    fixed: list[dict[str, int]]
+    links: list[bool]
+    repeated: list[bool]
+    frames: frozenset[tuple[str, ...]]
+    in_articles: bool
+
+
+def _rules(items: list[dict], pages: int) -> HostRules:
+    fixed = [i["fixed"] if pages >= LEAST_PAGES and not i["optional"] else {} for i in items]
+    links = [i["links"] > 0.5 * i["size"] for i in items]
+    changing: Counter[tuple[str, ...]] = Counter()
+    for item, own, linked in zip(items, fixed, links, strict=True):
+        if not linked:
+            for name in item["names"]:
+                changing[tuple(name.split("\t"))] += (item["size"] - pages * sum(own.values())) / len(item["names"])
+    below: Counter[tuple[str, ...]] = Counter()
+    for path, size in changing.items():
+        below.update({path[:depth]: size for depth in range(1, len(path) + 1)})
+    frames = frozenset(path for path, size in below.items() if size >= FRAME_SHARE * changing.total() > 0)
+    by_place: Counter[int] = Counter()
+    for path, size in changing.items():
+        by_place[_place(path, frames)] += size
+    if any(fixed) and by_place[0] + by_place[1] <= 0:  # copies of one page do not tell what is the host's own
+        return _rules(items, 1)
+    return HostRules(_keys(items), fixed, links, [i["repeated"] for i in items], frames, by_place[1] >= by_place[0])
+
+
 @lru_cache(maxsize=1000)
-def _template_blocks(wrapper: str | None, pages: int) -> frozenset[str]:
-    """Names of blocks outside articles that hold the host's own text or its lists of links."""
-    if not wrapper:
-        return frozenset()
-    return frozenset(name for item in json.loads(wrapper) for name in item["names"]
-                     if item["links"] > 0.5 * item["size"] or pages >= 3 and item["text"] is not None
-                     and not item["optional"])
+def _host_rules(wrapper: str, pages: int) -> HostRules:
+    return _rules(json.loads(wrapper), pages)
 
 
-def main_text(page: str, template: frozenset[str] = frozenset()) -> str:
+def main_text(page: str, rules: HostRules | None = None) -> str:
     """The article of a page, one line per block."""
     blocks = find_blocks(page)
-    kept = [(path, text) for path, text, _ in blocks if not _surrounds(path)]
-    inside = [text for path, text in kept if any(e.partition(".")[0] in ARTICLE for e in path)]
-    return "\n".join(inside or [text for path, text in kept if "/".join(path) not in template])
+    items = _stream(blocks)
+    rules = rules or _rules(items, 1)
+    item_of = {b + k: a + k for a, b, size in SequenceMatcher(None, rules.keys, _keys(items), autojunk=False)
+               .get_matching_blocks() for k in range(size)}
+    kept, rest = [], iter(blocks)
+    for number, item in enumerate(items):
+        at = item_of.get(number)
+        for path, text, _ in islice(rest, item["blocks"]):
+            place = _place(path, rules.frames)
+            own = at is not None and (xxhash.xxh64_hexdigest(text) in rules.fixed[at]
+                                      or rules.links[at] and (rules.repeated[at] or not place))
+            if place >= 0 and not own:
+                kept.append((place, text))
+    inside = [text for place, text in kept if place] if rules.in_articles else []
+    return "\n".join(inside or [text for _, text in kept])
 
 
 def extracted(html: Column | str, wrapper: Column | str, pages: Column | str) -> Column:
     """The main text of pages, given their host's wrapper and its number of pages."""
     @F.pandas_udf("string")
     def of(htmls: pd.Series, wrappers: pd.Series, counts: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h or "", _template_blocks(w, n) if isinstance(w, str) else frozenset())
+        return pd.Series([main_text(h or "", _host_rules(w, n) if isinstance(w, str) else None)
                           for h, w, n in zip(htmls, wrappers, counts, strict=True)], dtype=object)
 
     return of.asNondeterministic()(html, wrapper, pages)

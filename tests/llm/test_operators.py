@@ -133,6 +133,26 @@ def test_article_without_its_surroundings(spark):
     assert {r.page_id: r.text for r in page_text.page_texts(rows).collect()} == {1: "T & U\nOne two\nThree", 2: "", 3: ""}
 
 
+def _texts_of_host(spark, pages):
+    rows = spark.createDataFrame([(i, f"http://a.b/{i}", p) for i, p in enumerate(pages)],
+                                 "page_id long, url string, html string").repartition(2)
+    return [r.text for r in page_text.page_texts(rows).orderBy("page_id").collect()]
+
+
+def test_text_of_the_host_inside_its_articles_is_left_out(spark):
+    pages = [f"<body><main><p class=legal>All rights reserved.</p><h1>Title {i}</h1><p>One {i}<p>Two {i}</main>" for i in range(4)]
+    assert _texts_of_host(spark, pages) == [f"Title {i}\nOne {i}\nTwo {i}" for i in range(4)]
+    assert _texts_of_host(spark, pages[:1] * 4) == ["All rights reserved.\nTitle 0\nOne 0\nTwo 0"] * 4
+
+
+@pytest.mark.parametrize("frame", ["<form>{}</form>", "<div class=widget>{}</div>", "<div id=search>{}</div>"])
+@pytest.mark.parametrize("article", ["<article>{}</article>", "<div>{}</div>"])
+def test_article_in_an_element_around_the_whole_page(frame, article):
+    text = "<h1>Title</h1><p>A text that is long enough.</p>"
+    page = "<body>" + frame.format("<nav>Menu</nav>" + article.format(text) + "<footer>f</footer>")
+    assert page_text.main_text(page) == "Title\nA text that is long enough."
+
+
 def test_links_of_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(60, 8))
