@@ -153,6 +153,13 @@ def test_article_in_an_element_around_the_whole_page(frame, article):
     assert page_text.main_text(page) == "Title\nA text that is long enough."
 
 
+def test_fixed_notice_does_not_take_paragraphs_along(spark):
+    for heading in ("<h1>Title {0}</h1>", ""):
+        page = "<body><div><p>Fixed notice</p></div><div>" + heading + "<p>One {0}</p><p>Two {0}</p></div>"
+        expected = ("Title {0}\n" if heading else "") + "One {0}\nTwo {0}"
+        assert _texts_of_host(spark, [page.format(i) for i in range(4)]) == [expected.format(i) for i in range(4)]
+
+
 def test_links_of_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(60, 8))
