@@ -11,8 +11,8 @@ article. Elements and class words only tell which of them: those of surroundings
 unless they hold nearly all the text that changes, and an article element is preferred where it
 holds most of the rest.
 
-Wrappers are aligned in groups of pages first and then with each other, so a host with very
-many pages is spread over many tasks.
+Wrappers are aligned in rounds of small groups, so a host with very many pages is spread over many
+tasks, and no group grows with the number of pages.
 
 Null pages count as empty; a page without a host is its own wrapper.
 """
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import html as entities
 import json
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -60,8 +61,8 @@ FRAME_SHARE = 0.9
 #: Pages that must agree before a text counts as the host's own.
 LEAST_PAGES = 3
 LONGEST_GROUP = 4
-#: Pages of one host that are aligned in one group.
-PAGE_GROUPS = 64
+#: Wrappers of one host that are aligned in one group, on average.
+GROUP_SIZE = 64
 
 
 def _names(attributes: str) -> str:
@@ -198,13 +199,19 @@ def _page_streams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                            columns=["host", "wrapper", "pages"])
 
 
-def host_wrappers(pages: DataFrame) -> DataFrame:
+def _most_of_a_host(rows: DataFrame) -> int:
+    return rows.groupBy("host").count().agg(F.max("count")).first()[0] or 0
+
+
+def host_wrappers(pages: DataFrame, group_size: int = GROUP_SIZE) -> DataFrame:
     """One row per host of ``pages`` (host, html): its wrapper as JSON and the number of its pages."""
     schema = "host string, wrapper string, pages long"
     streams = pages.where("host is not null").select("host", "html").mapInPandas(_page_streams, schema)
-    part = F.pmod(F.xxhash64("wrapper"), F.lit(PAGE_GROUPS)).alias("part")
-    return streams.groupBy("host", part).applyInPandas(_align_group, schema).groupBy("host").applyInPandas(
-        _align_group, schema)
+    streams = streams.checkpoint()
+    while (groups := math.ceil(_most_of_a_host(streams) / group_size)) > 1:
+        part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))
+        streams = streams.withColumn("part", part).groupBy("host", "part").applyInPandas(_align_group, schema).checkpoint()
+    return streams.groupBy("host").applyInPandas(_align_group, schema)
 
 
 class HostRules(NamedTuple):

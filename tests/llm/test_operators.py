@@ -160,6 +160,22 @@ def test_fixed_notice_does_not_take_paragraphs_along(spark):
         assert _texts_of_host(spark, [page.format(i) for i in range(4)]) == [expected.format(i) for i in range(4)]
 
 
+def test_wrappers_of_a_host_are_aligned_in_small_groups(spark, monkeypatch):
+    sizes = spark.sparkContext.accumulator(0)
+    align = page_text._align_group
+
+    def counted(group):
+        sizes.add(len(group) > 40)
+        return align(group)
+
+    monkeypatch.setattr(page_text, "_align_group", counted)
+    pages = ["<body>" + "".join(f"<{tag}>text {i}</{tag}>" for k, tag in enumerate("h1 h2 h3 h4 h5 p ul dl pre".split())
+                                if i >> k & 1) for i in range(1, 512)]
+    rows = spark.createDataFrame([("a.b", p) for p in pages], "host string, html string")
+    found = page_text.host_wrappers(rows, group_size=8).collect()
+    assert [(r.host, r.pages) for r in found] == [("a.b", 511)] and sizes.value == 0
+
+
 def test_links_of_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(60, 8))
