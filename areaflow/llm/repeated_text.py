@@ -8,7 +8,10 @@ An anchor's range is all strings that it is the anchor of.
 2. A bucket is refined by the identifiers of the q-grams at later offsets of the range. In a
    refined bucket, every range but the earliest one repeats as a whole.
 3. Where a bucket splits, the earliest ranges of its parts are refined again, string by
-   string, with the same identifiers, and all strings but the earliest are repeats.
+   string, with the same identifiers, and all strings but the earliest are repeats. The ranges
+   of a small bucket are compared in one task. A bucket of more than ``MOST_HELD`` ranges, such
+   as that of a phrase with other text around it in very many documents, is dealt out by the
+   identifiers of its strings and read in their order, so that no task holds it.
 
 Repeats within a task are settled there, so that text copied very often sends one row per task.
 
@@ -29,6 +32,8 @@ from pyspark.sql import functions as F
 LENGTH = 100
 GRAM = 32
 WINDOWS = LENGTH - GRAM + 1
+#: Ranges of one bucket that a task holds at once.
+MOST_HELD = 1000
 #: Bytes that are hashed at once, so that the arrays stay in a core's cache.
 CHUNK = 1 << 16
 BYTE_VALUES = np.random.default_rng(7).integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -151,48 +156,107 @@ def _settled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carried, asked = rows.iloc[[np.flatnonzero(earliest)[-1]]], bool(splits[-1])
 
 
+def _with_large_marked(found: Iterator[pd.DataFrame], most_held: int) -> Iterator[pd.DataFrame]:
+    """``found``, with the lowest bit of ``place`` set where a bucket has over ``most_held`` ranges to refine again."""
+    held, large = None, None  # the ranges of the last bucket so far, or that bucket if it is known to be large
+    for rows in found:
+        if rows.empty or rows["bucket"].iloc[0] is None:
+            yield rows
+            continue
+        rows = rows if held is None else pd.concat([held, rows])
+        bucket = rows["bucket"].to_numpy()
+        group = np.cumsum(np.concatenate([[True], np.diff(bucket) != 0])) - 1
+        marked = np.bincount(group) > most_held
+        marked[0] |= bucket[0] == large
+        rows = rows.assign(place=rows["place"].to_numpy() | marked[group])
+        if marked[-1]:
+            yield rows
+            held, large = None, bucket[-1]
+        else:
+            yield rows[group < group[-1]]
+            held, large = rows[group == group[-1]], None
+    if held is not None:
+        yield held
+
+
+def _strings(context: list[bytes], doc_id: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Identifier, document and start of every string of some ranges."""
+    size = np.array([len(c) for c in context])
+    ids = _gram_ids(np.frombuffer(b"".join(context), np.uint8))
+    strings = size - LENGTH + 1
+    row = np.repeat(np.arange(len(size)), strings)
+    within = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
+    at = np.repeat(np.cumsum(size) - size, strings) + within
+    return _refined(ids, at, at), doc_id[row], start[row] + within
+
+
+def _earliest_and_repeats(string: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, pd.DataFrame]:
+    """Where each string occurs first, and the runs (doc_id, start, stop) of all other strings."""
+    order = np.lexsort((start, doc_id, string))
+    new = np.concatenate([[True], np.diff(string[order]) != 0])
+    again = order[~new]
+    again = again[np.lexsort((start[again], doc_id[again]))]
+    doc_id, start = doc_id[again], start[again]
+    edge = np.flatnonzero((np.diff(doc_id) != 0) | (np.diff(start) != 1)) + 1
+    first = np.concatenate([[0], edge]).astype(int)[:len(again)]
+    last = np.concatenate([edge, [len(again)]]).astype(int)[:len(first)] - 1
+    return order[new], pd.DataFrame({"doc_id": doc_id[first], "start": start[first], "stop": start[last] + LENGTH})
+
+
 def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The text of each range that must be refined again."""
+    """The text of each range that must be refined again, or, in large buckets, its strings.
+
+    A string has its identifier as key and no context. Strings that occur earlier in the batch are
+    settled: their runs have a ``stop`` and a key of their own place.
+    """
     for batch in batches:
-        rows = []
+        small, large = [], []
         for doc_id, text, asks in zip(batch["doc_id"], batch["text"], batch["asks"], strict=True):
             if asks is not None and len(asks):
                 data = (text or "").encode("utf-8", "replace")
                 for ask in asks:
                     start, more = ask["place"] >> 8, (ask["place"] & 255) >> 1
-                    rows.append((ask["bucket"], doc_id, start, data[start:start + more + LENGTH]))
-        if rows:
-            yield pd.DataFrame(rows, columns=["bucket", "doc_id", "start", "context"]).astype({"doc_id": "int64"})
+                    (large if ask["place"] & 1 else small).append(
+                        (ask["bucket"], doc_id, start, data[start:start + more + LENGTH]))
+        if small:
+            yield pd.DataFrame(small, columns=["key", "doc_id", "start", "context"]).astype({"doc_id": "int64"}).assign(stop=None)
+        for some in range(0, len(large), MOST_HELD * 10):
+            _, doc_ids, starts, context = zip(*large[some:some + MOST_HELD * 10], strict=True)
+            string, doc_id, start = _strings(list(context), np.array(doc_ids, np.int64), np.array(starts, np.int64))
+            earliest, runs = _earliest_and_repeats(string, doc_id, start)
+            yield pd.DataFrame({"key": string[earliest].view(np.int64), "doc_id": doc_id[earliest],
+                                "start": start[earliest], "context": None, "stop": None})
+            own = _mixed(runs["doc_id"].to_numpy().astype(np.uint64), runs["start"].to_numpy().astype(np.uint64))
+            yield runs.assign(key=own.view(np.int64), context=None)
 
 
 def _repeated_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The strings in ranges of one bucket that occur in an earlier one; rows are ordered by bucket."""
+    """The strings that occur in an earlier range of their bucket.
+
+    Rows with a context come first, in the order of their buckets, and then single strings, in the
+    order of their identifiers and places.
+    """
     def repeats(rows: pd.DataFrame) -> pd.DataFrame:
-        context = rows["context"].tolist()
-        size = np.array([len(c) for c in context])
-        ids = _gram_ids(np.frombuffer(b"".join(context), np.uint8))
-        strings = size - LENGTH + 1
-        row = np.repeat(np.arange(len(rows)), strings)
-        within = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
-        at = np.repeat(np.cumsum(size) - size, strings) + within
-        string = _refined(ids, at, at)
-        doc_id, start = rows["doc_id"].to_numpy()[row], rows["start"].to_numpy()[row] + within
-        order = np.lexsort((start, doc_id, string))
-        again = order[1:][string[order[1:]] == string[order[:-1]]]
-        again = again[np.lexsort((start[again], doc_id[again]))]
-        doc_id, start = doc_id[again], start[again]
-        edge = np.flatnonzero((np.diff(doc_id) != 0) | (np.diff(start) != 1)) + 1
-        first = np.concatenate([[0], edge]).astype(int)[:len(again)]
-        last = np.concatenate([edge, [len(again)]]).astype(int)[:len(first)] - 1
-        return pd.DataFrame({"doc_id": doc_id[first], "start": start[first], "stop": start[last] + LENGTH})
+        return _earliest_and_repeats(*_strings(rows["context"].tolist(), rows["doc_id"].to_numpy(), rows["start"].to_numpy()))[1]
 
     kept: list[pd.DataFrame] = []
+    string = None  # the last single string so far
     for batch in batches:
+        single = batch["context"].isna()
+        settled = batch["stop"].notna()
+        yield batch.loc[settled, ["doc_id", "start", "stop"]]
+        strings = batch[single & ~settled]
+        if not strings.empty:
+            key = strings["key"].to_numpy()
+            again = np.concatenate([[string is not None and key[0] == string], key[1:] == key[:-1]])
+            yield strings.loc[again, ["doc_id", "start"]].assign(stop=strings["start"] + LENGTH)
+            string = key[-1]
+        batch = batch[~single]
         if batch.empty:
             continue
-        last = batch["bucket"].iloc[-1]
-        ended = batch["bucket"] != last
-        if kept and (ended.any() or kept[0]["bucket"].iloc[0] != last):
+        last = batch["key"].iloc[-1]
+        ended = batch["key"] != last
+        if kept and (ended.any() or kept[0]["key"].iloc[0] != last):
             yield repeats(pd.concat([*kept, batch[ended]]))
             kept = []
         elif ended.any():
@@ -202,7 +266,7 @@ def _repeated_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         yield repeats(pd.concat(kept))
 
 
-def repeated_spans(documents: DataFrame) -> DataFrame:
+def repeated_spans(documents: DataFrame, most_held: int = MOST_HELD) -> DataFrame:
     """(doc_id, text, rest, places, spans): the repeated bytes of every document, still overlapping and in no order.
 
     ``places`` are packed ranges and ``spans`` are (start, stop); ``_merged`` puts them together.
@@ -212,14 +276,15 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text", rest.alias("rest"))
     anchors = documents.where("doc_id is not null").select("doc_id", "text").mapInPandas(_ranges, "bucket int, refined long, doc_id long, place long")
     found = (anchors.repartition("bucket").sortWithinPartitions("bucket", "refined", "doc_id", "place")
-             .mapInPandas(_settled, "doc_id long, place long, bucket int"))
+             .mapInPandas(lambda batches: _with_large_marked(_settled(batches), most_held),
+                          "doc_id long, place long, bucket int"))
     by_document = found.groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("bucket").isNull(), F.col("place"))).alias("places"),
         F.collect_list(F.when(F.col("bucket").isNotNull(), F.struct("bucket", "place"))).alias("asks")).checkpoint()
     # Both joins below keep all documents, so that Spark shuffles the texts once and uses them twice.
     contexts = texts.join(by_document.select("doc_id", "asks"), "doc_id", "left").mapInPandas(
-        _contexts, "bucket int, doc_id long, start long, context binary")
-    spans = (contexts.repartition("bucket").sortWithinPartitions("bucket")
+        _contexts, "key long, doc_id long, start long, context binary, stop long")
+    spans = (contexts.repartition("key").sortWithinPartitions(F.col("context").isNull(), "key", "doc_id", "start")
              .mapInPandas(_repeated_strings, "doc_id long, start long, stop long")
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
     both = by_document.select("doc_id", "places").join(spans, "doc_id", "full")
@@ -254,9 +319,9 @@ def _removal() -> Column:
     return of.asNondeterministic()("text", "places", "spans")
 
 
-def without_repeats(documents: DataFrame) -> DataFrame:
+def without_repeats(documents: DataFrame, most_held: int = MOST_HELD) -> DataFrame:
     """One row per document: doc_id, n_bytes, the bytes that are left (kept) and the runs that were removed."""
-    return repeated_spans(documents).select(
+    return repeated_spans(documents, most_held).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), _removal().alias("r")
     ).select("doc_id", "n_bytes", "r.kept", "r.removed")
 

@@ -73,7 +73,7 @@ def test_personal_data_equals_plain_patterns():
         assert found == [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
 
 
-def test_repeated_bytes_equal_brute_force(documents, empty, texts):
+def _without_repeats(texts):
     seen, expected = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -83,11 +83,37 @@ def test_repeated_bytes_equal_brute_force(documents, empty, texts):
                 gone[t:t + 100] = True
             seen.add(data[t:t + 100])
         expected[i] = hashlib.sha256(np.frombuffer(data, np.uint8)[~gone].tobytes()).hexdigest()
+    return expected
+
+
+def test_repeated_bytes_equal_brute_force(documents, empty, texts):
+    expected = _without_repeats(texts)
     assert {r.doc_id: r.kept_sha256 for r in repeated_text.repeat_report(documents).collect()} == expected
     assert repeated_text.remove_repeats(documents).columns == documents.columns
     assert repeated_text.repeat_report(empty).count() == 0
 
 
+def test_phrases_in_many_documents_are_not_held_in_one_task(spark, monkeypatch):
+    rng = random.Random(5)
+    phrases = ["".join(rng.choices("abcdefgh ", k=k)) for k in (60, 99, 130)]
+    texts = ["".join(rng.choices("stuvwxyz ", k=150)) + phrases[i % 3] + "".join(rng.choices("stuvwxyz ", k=150))
+             for i in range(300)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    too_many = spark.sparkContext.accumulator(0)
+    compare = repeated_text._repeated_strings
+
+    def counted(batches):
+        def watched():
+            for batch in batches:
+                too_many.add(int((batch.loc[batch["context"].notna()].iloc[:, 0].value_counts() > 20).sum()))
+                yield batch
+        return compare(watched())
+
+    monkeypatch.setattr(repeated_text, "_repeated_strings", counted)
+    kept = {r.doc_id: hashlib.sha256(r.kept).hexdigest() for r in repeated_text.without_repeats(rows, most_held=20).collect()}
+    assert kept == _without_repeats(texts) and too_many.value == 0
+
+
 def test_fingerprints_in_few_bits_are_linked():
     rng = np.random.default_rng(1)
     left = rng.integers(-2**63, 2**63 - 1, 300, dtype=np.int64)
