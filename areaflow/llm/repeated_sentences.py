@@ -1,7 +1,9 @@
 """Removal of sentences and lines that an earlier document, or the same one, already holds.
 
 A unit starts at every sentence or line and runs over whole ones until it has ``MIN_WORDS``
-words, so that short sentences are only removed together with their neighbours. Units are
+words, so that short sentences are only removed together with their neighbours. Every whole line
+is a unit too, however short, and so are the last sentences of a line that have as many words
+together. Units are
 normalised (lower case, single spaces) and hashed; the earliest unit of each digest, by doc_id
 and then by place, stays, and the text of all others is removed.
 
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pandas as pd
 import xxhash
@@ -24,11 +27,11 @@ BREAK = re.compile(r"[.!?]\s+|\n\s*")
 
 
 def find_units(text: str, min_words: int = MIN_WORDS) -> list[tuple[bytes, int, int]]:
-    """Digest, start and stop of the unit at every sentence that is followed by enough words."""
-    ends = [m.end() for m in BREAK.finditer(text)]
-    starts = [0, *ends]
-    words = [text[a:b].lower().split() for a, b in zip(starts, [*ends, len(text)], strict=True)]
-    units, last, held = [], 0, 0
+    """Digest, start and stop of every unit: runs from each sentence on, whole lines, and the ends of lines."""
+    breaks = list(BREAK.finditer(text))
+    starts = [0, *(m.end() for m in breaks), len(text)]
+    words = [text[a:b].lower().split() for a, b in pairwise(starts)]
+    runs, last, held = set(), 0, 0
     for first, own in enumerate(words):
         while held < min_words and last < len(words):
             held += len(words[last])
@@ -36,11 +39,22 @@ def find_units(text: str, min_words: int = MIN_WORDS) -> list[tuple[bytes, int,
         if held < min_words:
             break
         if own:
-            joined = " ".join(" ".join(w) for w in words[first:last] if w)
-            stop = starts[last] if last < len(words) else len(text)
-            units.append((xxhash.xxh3_128_digest(joined.encode("utf-8", "replace")), starts[first], stop))
+            runs.add((first, last))
         held -= len(own)
-    return units
+    line = 0
+    for end in [*(k for k, m in enumerate(breaks, 1) if "\n" in m[0]), len(words)]:
+        first, held = end, 0
+        while first > line and held < min_words:
+            first -= 1
+            held += len(words[first])
+        if held:
+            runs |= {(line, end), (first, end)}
+        line = end
+    units = {}
+    for first, last in sorted(runs):  # of runs that differ in white space alone, the longest stays
+        joined = " ".join(" ".join(w) for w in words[first:last] if w)
+        units[xxhash.xxh3_128_digest(joined.encode("utf-8", "replace")), starts[first]] = starts[last]
+    return [(digest, start, stop) for (digest, start), stop in units.items()]
 
 
 def _units(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataFrame]:

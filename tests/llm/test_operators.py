@@ -151,6 +151,15 @@ def test_sentences_repeated_later_are_removed(spark, empty):
     assert repeated_sentences.without_repeated_sentences(empty).count() == 0
 
 
+def test_repeated_lines_and_their_short_ends_are_removed(spark):
+    line = "This sentence has more than six words. Short end."
+    texts = ["Short line\nOne text follows here.", f"{line}\nOther words come after it. ", "Short line\nA different text.",
+             f"{line}\nNot the same as before.", f"{line}\nOther words come after it. ", "Own. Short end."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    kept = [r.text for r in repeated_sentences.without_repeated_sentences(rows).orderBy("doc_id").collect()]
+    assert kept == [*texts[:2], "A different text.", "Not the same as before.", "", texts[5]]
+
+
 def test_article_without_its_surroundings(spark):
     page = ("<body><nav><a href=x>Menu</a></nav><article><h1>T &amp; U</h1><p>One\n two<p>Three</article>"
             "<div class='comments'><p>c</p></div><script>x</script><footer>f</footer>")
