@@ -224,6 +224,7 @@ def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             _, doc_ids, starts, context = zip(*large[some:some + MOST_HELD * 10], strict=True)
             string, doc_id, start = _strings(list(context), np.array(doc_ids, np.int64), np.array(starts, np.int64))
             earliest, runs = _earliest_and_repeats(string, doc_id, start)
+            earliest.sort()  # neighbours stay together, so that the shuffled rows compress well
             yield pd.DataFrame({"key": string[earliest].view(np.int64), "doc_id": doc_id[earliest],
                                 "start": start[earliest], "context": None, "stop": None})
             own = _mixed(runs["doc_id"].to_numpy().astype(np.uint64), runs["start"].to_numpy().astype(np.uint64))
