@@ -11,11 +11,14 @@ from areaflow.llm import (
     embedding_links,
     packing,
     page_text,
+    periodic_runs,
     personal_data,
     quality_rules,
+    ranked_search,
     repeated_sentences,
     repeated_text,
     simhash,
+    table_bpe,
 )
 from areaflow.sources.tables import read_table
 
@@ -73,3 +76,29 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the sentences and lines that stand earlier in the corpus."""
     return repeated_sentences.without_repeated_sentences(read_table(spark, tables_dir, "documents"))
+
+
+def search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.ranked_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the one with most repeats, and digests of them and of the text without them."""
+    found = documents.select("doc_id", periodic_runs.periodic_runs("text").alias("r")).select("doc_id", "r.*")
+    most = F.expr("""
+        reduce(runs, cast(null as struct<start: long, length: long, period: long>), (best, r) ->
+               if(best is null or r.length * best.period > best.length * r.period, r, best))""")
+    listed = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.*",
+        F.expr("(1000 * most.length) div most.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def ranked_token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As ``token_round_trip``, with the vocabulary for many languages, which is a file of token ranks."""
+    coded = read_table(spark, tables_dir, "documents").select("doc_id", table_bpe.round_trip("text").alias("c"))
+    return coded.select(
+        "doc_id", F.expr("cast(octet_length(c.ids) / 4 as long)").alias("n_tokens"),
+        F.sha2("c.ids", 256).alias("ids_sha256"), F.sha2("c.decoded", 256).alias("decoded_sha256"))
