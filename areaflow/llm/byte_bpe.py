@@ -37,7 +37,8 @@ WORD_SPACE = re.compile(r" (?=\S)")
 #: Marks that form one pre-token when they end a word.
 MARKS = ".,;:!?#$%&*|)"
 
-CACHED_PIECES = 600_000
+#: Texts whose ids each cache of a Python process holds, and the longest of them.
+CACHED_PIECES = 100_000
 CACHED_PIECE_CHARS = 40
 
 
@@ -207,3 +208,16 @@ def decode(ids: Column | str, tokenizer: str | None = None) -> Column:
         return pd.Series([bpe.decode(v or b"") for v in values], dtype=object)
 
     return text_of.asNondeterministic()(ids)
+
+
+def round_trip(text: Column | str, tokenizer: str | None = None) -> Column:
+    """A struct of a text's token ids and the text they decode to, in one step, so that each task holds one vocabulary."""
+    path = tokenizer or default_tokenizer()
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        bpe = load(path)
+        ids = [bpe.encode(t or "") for t in texts]
+        return pd.DataFrame({"ids": ids, "decoded": map(bpe.decode, ids)}, dtype=object)
+
+    return both.asNondeterministic()(text)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areaflow.llm import (
@@ -33,12 +33,15 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_text.page_texts(read_table(spark, tables_dir, "pages"))
 
 
+def _round_trip(documents: DataFrame, coded: Column) -> DataFrame:
+    return documents.select("doc_id", coded.alias("c")).select(
+        "doc_id", F.expr("cast(octet_length(c.ids) / 4 as long)").alias("n_tokens"),
+        F.sha2("c.ids", 256).alias("ids_sha256"), F.sha2("c.decoded", 256).alias("decoded_sha256"))
+
+
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the text they decode to."""
-    ids = read_table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encode("text").alias("ids"))
-    return ids.select("doc_id", "ids", byte_bpe.decode("ids").alias("decoded")).select(
-        "doc_id", F.expr("cast(octet_length(ids) / 4 as long)").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return _round_trip(read_table(spark, tables_dir, "documents"), byte_bpe.round_trip("text"))
 
 
 def quality_rule_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +101,4 @@ def periodic_run_report(documents: DataFrame) -> DataFrame:
 
 def ranked_token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As ``token_round_trip``, with the vocabulary for many languages, which is a file of token ranks."""
-    coded = read_table(spark, tables_dir, "documents").select("doc_id", table_bpe.round_trip("text").alias("c"))
-    return coded.select(
-        "doc_id", F.expr("cast(octet_length(c.ids) / 4 as long)").alias("n_tokens"),
-        F.sha2("c.ids", 256).alias("ids_sha256"), F.sha2("c.decoded", 256).alias("decoded_sha256"))
+    return _round_trip(read_table(spark, tables_dir, "documents"), table_bpe.round_trip("text"))
