@@ -32,10 +32,12 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: A word always starts at a space that a visible character follows, so texts are cut there first.
 CHUNKS = re.compile(r"(?= \S)")
+#: What keeps a text from being cut at every space.
+OTHER_SPACE = re.compile(r" \s|\0| \Z")
 #: Code points of text that become rows at once; a longer text is handled alone.
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 4_000_000
 #: Code points of chunks and words whose ids a Python process remembers, besides as many older ones.
-KEPT_CHARS = 2_000_000
+KEPT_CHARS = 4_000_000
 
 #: ``place`` holds the word's number in the upper half and the position in the lower one.
 MERGE = """
@@ -77,6 +79,11 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
 
+def _chunks(text: str) -> list[str]:
+    """A text cut before words, at most of its spaces."""
+    return CHUNKS.split(text) if OTHER_SPACE.search(text) else text.replace(" ", "\0 ").split("\0")
+
+
 class TableBpe:
     """Encoder and decoder for one file of ranks."""
 
@@ -128,7 +135,7 @@ class TableBpe:
         """Token ids of every text."""
         if self.kept_chars > KEPT_CHARS:
             self.older, self.kept, self.kept_chars = self.kept, {}, 0
-        chunks = [CHUNKS.split(t) for t in texts]
+        chunks = [_chunks(t) for t in texts]
         split = {chunk: WORDS.findall(chunk) for chunk in self._unknown(set().union(*chunks))}
         if words := self._unknown(set().union(*split.values())):
             self._keep(self._merged(sorted(words)))
