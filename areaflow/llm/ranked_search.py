@@ -35,11 +35,14 @@ from pyspark.sql import functions as F
 OWNER_SHARES = (1 / 64, 1 / 16, 1 / 4)
 BLOCK_DOCUMENTS = 20_000
 DOCUMENTS_AT_ONCE = 500
+#: So many terms of items are sent to all tasks; more are joined by shuffling.
+BROADCAST_TERMS = 100_000
 
 #: Every byte that belongs to no term becomes a space.
 TERM_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 #: Stands for a document's length among its terms.
 LENGTH = ""
+LENGTH_NUMBER = -1
 
 BUNDLE = ("item_id long, block long, terms array<struct<owner: int, term: long, weight: long, most: long>>, "
           "rows array<long>, doc_ids array<long>, scores array<long>")
@@ -81,6 +84,11 @@ def _item_terms(items: DataFrame) -> DataFrame:
         F.count("*").alias("times"))
 
 
+def _small(terms: DataFrame) -> DataFrame:
+    """``terms``, marked for broadcast if there are at most ``BROADCAST_TERMS``."""
+    return F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
+
+
 def _owner(share: Column) -> Column:
     owner = F.lit(len(OWNER_SHARES))
     for number, below in reversed(list(enumerate(OWNER_SHARES))):
@@ -98,9 +106,9 @@ def _summed(rows: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> tuple[
 
 def _add_contributions(postings: pd.DataFrame, bundles: pd.DataFrame, owner: int, wanted: int) -> pd.DataFrame:
     """The bundles of one block after their visit to an owner of terms, whose postings there are given."""
-    postings = postings.sort_values("term", kind="stable")
-    terms = postings["term"].to_numpy()
-    rows, doc_ids, impacts = (postings[c].to_numpy() for c in ("row", "doc_id", "impact"))
+    postings = postings.sort_values("number", kind="stable")
+    terms = postings["number"].to_numpy()
+    rows, doc_ids, impacts = (postings[c].to_numpy(np.int64) for c in ("row", "doc_id", "impact"))
     found = []
     for bundle in bundles.itertuples():
         own = [t for t in bundle.terms if t["owner"] == owner]
@@ -144,21 +152,20 @@ def ranked_documents(documents: DataFrame, items: DataFrame, wanted: int = 20) -
     Only documents with a score above zero are listed; equal scores go by doc_id.
     """
     item_terms = _item_terms(items).checkpoint()
-    vocabulary = item_terms.select("term").distinct().union(items.sparkSession.createDataFrame([(LENGTH,)], "term string"))
-    vocabulary = vocabulary.withColumn("number", F.monotonically_increasing_id()).checkpoint()
-    counts = term_counts(documents).join(vocabulary, "term").checkpoint()
-    n_documents, n_terms = counts.where((F.col("term") == LENGTH) & (F.col("length") > 0)).agg(
+    terms = item_terms.select("term").union(items.sparkSession.range(1).select(F.lit(LENGTH))).distinct()
+    number = F.when(F.col("term") == LENGTH, LENGTH_NUMBER).otherwise(F.monotonically_increasing_id())
+    vocabulary = _small(terms.withColumn("number", number).checkpoint())
+    counts = term_counts(documents).join(vocabulary, "term").select("number", "row", "doc_id", "length", "times").checkpoint()
+    n_documents, n_terms = counts.where(f"number = {LENGTH_NUMBER} and length > 0").agg(
         F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
     blocks = n_documents // BLOCK_DOCUMENTS + 1
-    relative_length = F.expr(f"75 + (25 * length * {n_documents}L) div {max(n_terms, 1)}L")
-    postings = counts.where(F.col("term") != LENGTH).select(
-        F.pmod(F.xxhash64("row"), F.lit(blocks)).alias("block"), F.col("number").alias("term"), "row", "doc_id",
-        relative_length.alias("relative_length"), "times").withColumn(
-        "impact", F.expr("(1000000000 * times) div (1000 * times + 12 * relative_length)"))
+    relative_length = f"(75 + (25 * length * {n_documents}L) div {max(n_terms, 1)}L)"
+    impact = F.expr(f"cast((1000000000L * times) div (1000 * times + 12 * {relative_length}) as int)")
+    postings = counts.where(f"number <> {LENGTH_NUMBER}").select(
+        F.pmod(F.xxhash64("row"), F.lit(blocks)).alias("block"), "number", "row", "doc_id", impact.alias("impact"))
     weight = F.floor(1000 * F.log((2.0 * n_documents + 2) / (2.0 * F.col("holders") + 1)))
-    weighted = postings.groupBy("term").agg(F.count("*").alias("holders"), F.max("impact").alias("impact")).select(
-        F.col("term").alias("number"), weight.alias("weight"), "impact",
-        _owner(F.col("holders") / max(n_documents, 1)).alias("owner")).checkpoint()
+    weighted = _small(postings.groupBy("number").agg(F.count("*").alias("holders"), F.max("impact").alias("impact")).select(
+        "number", weight.alias("weight"), "impact", _owner(F.col("holders") / max(n_documents, 1)).alias("owner")).checkpoint())
     term = F.struct("owner", F.col("number").alias("term"), (F.col("times") * F.col("weight")).alias("weight"),
                     (F.col("times") * F.col("weight") * F.col("impact")).alias("most"))
     none = F.array().cast("array<long>")
@@ -167,7 +174,7 @@ def ranked_documents(documents: DataFrame, items: DataFrame, wanted: int = 20) -
                        none.alias("rows"), none.alias("doc_ids"), none.alias("scores"), F.lit(0).cast("long").alias("least")))
     for owner in range(len(OWNER_SHARES) + 1):
         owned = postings.where("doc_id is not null").join(
-            weighted.where(F.col("owner") == owner).select(F.col("number").alias("term")), "term", "left_semi")
+            weighted.where(F.col("owner") == owner).select("number"), "number", "left_semi")
         bundles = (owned.groupBy("block").cogroup(bundles.groupBy("block"))
                    .applyInPandas(_visit(owner, wanted), BUNDLE).checkpoint())
         best = _best(bundles, wanted)
