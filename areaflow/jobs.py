@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from areaflow.plans import (
-    answers, catalog, comparison, ingest, movement, quality, refresh, reports, requests, sales, trends,
+    answers, catalog, comparison, ingest, movement, quality, refresh, reports, requests, sales, store, trends,
 )
 from areaflow.session import new_run_dir
 from areaflow.streaming import answer_loads
@@ -339,10 +339,11 @@ def trade_ingest_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Everything delivered loaded into the four stored tables, then sales beside movement over them."""
-    stored = {"flows": table_path(tables_dir, "population_flow"), "sales": table_path(tables_dir, "apt_trades")}
+    root = new_run_dir(spark, "store")
+    store.fill_store(root, _flows(spark, tables_dir), _trades(spark, tables_dir))
     return refresh.monthly_refresh(
         spark, _moves_raw(spark, tables_dir), _trades_raw(spark, tables_dir), _districts(spark, tables_dir),
-        _lines(spark, tables_dir), stored, new_run_dir(spark, "monthly-refresh"))
+        _lines(spark, tables_dir), root, new_run_dir(spark, "monthly-refresh"))
 
 
 # Streaming loads -----------------------------------------------------------------------

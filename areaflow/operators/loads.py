@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from areaflow.sources.tables import path_exists
@@ -30,6 +31,11 @@ def absent_rows(new_rows: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
     return new_rows.join(stored.select(*keys), list(keys), "left_anti")
 
 
+def same_months(stored: DataFrame, rows: DataFrame, month: str) -> DataFrame:
+    """The stored rows of the months that ``rows`` has, so that a load reads no other month of the table."""
+    return stored.filter(F.col(month).isin(sorted(r[0] for r in rows.select(month).distinct().collect())))
+
+
 def insert_if_absent(new_rows: DataFrame, stored: DataFrame, keys: Sequence[str], target: str,
                      partition_by: Sequence[str] = ()) -> None:
     """Append to ``target`` the rows whose key is not stored yet; a repeat adds nothing."""

@@ -38,24 +38,15 @@ def flow_rows_conform(answers: DataFrame, origin_is_mvin: bool = True) -> DataFr
     return conform_flow_items(flow_items(answers, origin_is_mvin=origin_is_mvin), ["response_id", "item_no"])
 
 
-def accepted_flow_items(answers: DataFrame) -> DataFrame:
-    """Accepted flow items with the fetch time of their answer (for first-wins ordering)."""
-    items = flow_items(answers, ["response_id", "fetched_at"])
-    conformed = conform_flow_items(items, ["response_id", "fetched_at", "item_no"])
-    return conformed.filter(F.col("reason").isNull()).drop("reason")
-
-
-def winning_flow_items(answers: DataFrame) -> DataFrame:
-    """Per flow key, the accepted item fetched first (then smaller response_id, earlier item).
+def flow_winners(items: DataFrame) -> DataFrame:
+    """Per flow key, the accepted item fetched first (then smaller response_id, then earlier item).
 
     One hash aggregate over a struct minimum: partial per task, so a key delivered many
     times never gathers its copies in one place.
     """
     order = F.struct("fetched_at", "response_id", "item_no", "total_people", "male", "female")
-    won = accepted_flow_items(answers).groupBy(*FLOW_KEY).agg(F.min(order).alias("_w"))
-    return won.select(*FLOW_KEY, "_w.total_people", "_w.male", "_w.female",
-                      F.col("_w.fetched_at").alias("fetched_at"),
-                      F.col("_w.response_id").alias("response_id"))
+    won = items.filter(F.col("reason").isNull()).groupBy(*FLOW_KEY).agg(F.min(order).alias("_w"))
+    return won.select(*FLOW_KEY, "_w.total_people", "_w.male", "_w.female")
 
 
 def flow_missing_requests(answers: DataFrame) -> DataFrame:
@@ -81,7 +72,8 @@ def flow_item_key_conflicts(answers: DataFrame) -> DataFrame:
 
 def flow_load_changes(answers: DataFrame, flows: DataFrame) -> DataFrame:
     """What a flow load would do per landed key: 'added', 'same' or 'ignored_change'."""
-    won = winning_flow_items(answers).select(
+    keep = ["response_id", "fetched_at"]
+    won = flow_winners(conform_flow_items(flow_items(answers, keep), [*keep, "item_no"])).select(
         *FLOW_KEY, F.col("total_people").alias("new_total"), F.col("male").alias("new_male"),
         F.col("female").alias("new_female"))
     stored = flows.select(*FLOW_KEY, F.col("total_people").alias("old_total"),

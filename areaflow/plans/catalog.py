@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from areaflow.plans.ingest import (
-    DISTRICTS_SCHEMA, FLOW_COLUMNS, FLOW_SCHEMA, SALES_COLUMNS, SALES_SCHEMA, UNITS_SCHEMA,
-)
+from areaflow.plans.ingest import DISTRICTS_SCHEMA, FLOW_COLUMNS, SALES_COLUMNS
+from areaflow.plans.store import STORED_TABLES
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -38,15 +37,6 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
 
 
-# Stored tables by catalog name: schema and partition column (or None).
-STORED_TABLES = {
-    "flows": (FLOW_SCHEMA, "date"),
-    "sales": (SALES_SCHEMA, None),
-    "monthly_units": (UNITS_SCHEMA, None),
-    "districts": (DISTRICTS_SCHEMA, None),
-}
-
-
 def create_tables_if_absent(spark: SparkSession, root: str, database: str = "areaflow") -> list[str]:
     """Register the four stored tables as parquet tables at ``root/<name>``; safe to repeat.
 
@@ -65,3 +55,11 @@ def create_tables_if_absent(spark: SparkSession, root: str, database: str = "are
                   f"LOCATION '{root.rstrip('/')}/{name}'")
         names.append(f"{database}.{name}")
     return names
+
+
+def refresh_tables(spark: SparkSession, database: str = "areaflow") -> None:
+    """Makes rows and months that loads have written since visible under the tables' names."""
+    for name, (_, month) in STORED_TABLES.items():
+        if month:
+            spark.catalog.recoverPartitions(f"{database}.{name}")
+        spark.catalog.refreshTable(f"{database}.{name}")

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from areaflow.operators.conform import conform_flow_items
-from areaflow.plans.ingest import FLOW_COLUMNS, flow_winners
+from areaflow.plans.answers import flow_winners
+from areaflow.plans.ingest import FLOW_COLUMNS
 from areaflow.sources.jdbc import EXPORT_BATCH_ROWS, export_flows
 from areaflow.sources.xml_answers import flow_items
 

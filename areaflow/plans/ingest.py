@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from areaflow.operators.columns import require_columns
 from areaflow.operators.conform import conform_flow_items, conform_trade_items
-from areaflow.operators.loads import absent_rows, insert_if_absent, read_folders
-from areaflow.plans.answers import FLOW_KEY, FLOW_REQUEST, TRADE_UNIT
+from areaflow.operators.loads import absent_rows, insert_if_absent, read_folders, same_months
+from areaflow.plans.answers import FLOW_KEY, FLOW_REQUEST, TRADE_UNIT, flow_winners
 from areaflow.plans.reports import UNIT_KEY, monthly_units, rejected_unit_cells
 from areaflow.sources.tables import committed, path_exists, remove_folder
 from areaflow.sources.xml_answers import (
@@ -62,18 +62,14 @@ DISTRICTS_SCHEMA = T.StructType([
 
 @dataclass
 class FlowLoad:
-    """Result of a flow load: the stored table, rows added per month, and whether it finished."""
+    """Result of a flow load: the stored table, the rows it added, their number per month, and whether it finished."""
 
     table: DataFrame
+    added: DataFrame
     added_per_month: DataFrame
     finished: bool
 
 
-def flow_table(spark: SparkSession, base_paths: list[str], run_dir: str) -> DataFrame:
-    """The stored flow table: the existing data plus the rows this load appended."""
-    return read_folders(spark, FLOW_SCHEMA, list(base_paths) + [f"{run_dir}/table"])
-
-
 def staged_flow_items(spark: SparkSession, answers: DataFrame, run_dir: str,
                       origin_is_mvin: bool = True) -> DataFrame:
     """Items of all answers that loads of ``run_dir`` have been given, each answer parsed once.
@@ -101,27 +97,21 @@ def _append_new(rows: DataFrame, target: str, keys: list[str]) -> None:
     rows.write.mode("append").parquet(target)
 
 
-def flow_winners(items: DataFrame) -> DataFrame:
-    """Per key, the accepted item fetched first (then smaller response_id, then earlier item)."""
-    order = F.struct("fetched_at", "response_id", "item_no", "total_people", "male", "female")
-    won = items.filter(F.col("reason").isNull()).groupBy(*FLOW_KEY).agg(F.min(order).alias("_w"))
-    return won.select(*FLOW_KEY, "_w.total_people", "_w.male", "_w.female")
-
-
 def load_flows(spark: SparkSession, answers: DataFrame, base_paths: list[str], run_dir: str,
                max_portions: int | None = None, origin_is_mvin: bool = True) -> FlowLoad:
     """Insert-if-absent of the winning landed items into the flow table, one month at a time.
 
-    Stored rows are never changed. New rows are appended month by month under
-    ``run_dir/table`` (partitioned by month); ``max_portions`` stops after that many
-    months, and calling again with the same ``run_dir`` resumes where it stopped.
-    ``origin_is_mvin`` picks the reading of the tag direction (``flow_tags``); keep it
-    the same for every load into one table.
+    Stored rows are never changed, and only the months of the landed items are read to look for
+    their keys. New rows are appended month by month under ``run_dir/table`` (partitioned by
+    month); ``max_portions`` stops after that many months, and calling again with the same
+    ``run_dir`` resumes where it stopped. ``origin_is_mvin`` picks the reading of the tag
+    direction (``flow_tags``); keep it the same for every load into one table.
     """
     items = staged_flow_items(spark, answers, run_dir, origin_is_mvin)
-    current = flow_table(spark, base_paths, run_dir)
+    paths = [*base_paths, f"{run_dir}/table"]
+    stored = same_months(read_folders(spark, FLOW_SCHEMA, paths), items.filter(F.col("reason").isNull()), "date")
     pending_dir = f"{run_dir}/pending-{uuid.uuid4().hex[:8]}"
-    (absent_rows(flow_winners(items), current, FLOW_KEY).hint("rebalance", "date")
+    (absent_rows(flow_winners(items), stored, FLOW_KEY).hint("rebalance", "date")
      .write.partitionBy("date").parquet(pending_dir))
     pending = read_folders(spark, FLOW_SCHEMA, [pending_dir])
     months = sorted(r["date"] for r in pending.select("date").distinct().collect())
@@ -133,9 +123,9 @@ def load_flows(spark: SparkSession, answers: DataFrame, base_paths: list[str], r
         pending.filter(F.col("date") == month).write.mode("append").partitionBy("date").parquet(
             f"{run_dir}/table")
     remove_folder(spark, pending_dir)
-    added = (read_folders(spark, FLOW_SCHEMA, [f"{run_dir}/table"])
-             .groupBy(F.col("date").alias("month")).agg(F.count(F.lit(1)).alias("rows_added")))
-    return FlowLoad(flow_table(spark, base_paths, run_dir), added, finished)
+    added = read_folders(spark, FLOW_SCHEMA, [f"{run_dir}/table"])
+    per_month = added.groupBy(F.col("date").alias("month")).agg(F.count(F.lit(1)).alias("rows_added"))
+    return FlowLoad(read_folders(spark, FLOW_SCHEMA, paths), added, per_month, finished)
 
 
 # Sales ---------------------------------------------------------------------------------
@@ -184,21 +174,32 @@ def append_trade_answers(spark: SparkSession, answers: DataFrame, run_dir: str)
     return absent_rows(spark.read.parquet(f"{run_dir}/log/units"), spark.read.parquet(answers_log), TRADE_UNIT)
 
 
-def sales_with_units(spark: SparkSession, base: DataFrame, run_dir: str) -> DataFrame:
+def with_own_units(sales: DataFrame) -> DataFrame:
+    """``sales`` with the columns lawd_cd and deal_ymd of their request; where those are missing, the sale's own code and month."""
+    own = dict(zip(TRADE_UNIT, ("district_code", "deal_date"), strict=True))
+    return sales.select(*SALES_COLUMNS, *(
+        F.coalesce(*(c for c in (unit, column) if c in sales.columns)).alias(unit) for unit, column in own.items()))
+
+
+def logged_months(spark: SparkSession, run_dir: str) -> list[str]:
+    """The requested months that have a complete answer in the log of ``run_dir``."""
+    logged = read_folders(spark, _LOG_ANSWERS, [_sales_log(run_dir)[0]])
+    return sorted(r["deal_ymd"] for r in logged.select("deal_ymd").distinct().collect())
+
+
+def sales_with_units(spark: SparkSession, base: DataFrame, run_dir: str, largest_id: int | None = None) -> DataFrame:
     """Stored sales with every logged district-month replaced by its latest complete answer.
 
     A district-month's rows are the accepted items of its complete answer with the
     latest fetch time (then larger response_id); stored rows of that district-month
-    are dropped. New ids follow the largest stored id and are unique.
+    are dropped. New ids follow ``largest_id`` (by default the largest of ``base``) and are unique.
 
     The columns lawd_cd and deal_ymd tell which request a sale came from, since its own code or
     month may be missing or differ. Store them with the table, so that the next load replaces
-    those sales too. Where ``base`` lacks them, the sale's own code and month count.
+    those sales too.
     """
     answers_log, items_log = _sales_log(run_dir)
-    own = dict(zip(TRADE_UNIT, ("district_code", "deal_date"), strict=True))
-    base = base.select(*SALES_COLUMNS, *(
-        F.coalesce(*(c for c in (unit, column) if c in base.columns)).alias(unit) for unit, column in own.items()))
+    base = with_own_units(base)
     if not path_exists(spark, answers_log):
         return base
     logged = spark.read.parquet(answers_log)
@@ -210,8 +211,9 @@ def sales_with_units(spark: SparkSession, base: DataFrame, run_dir: str) -> Data
     before = Window.orderBy("response_id").rowsBetween(Window.unboundedPreceding, -1)
     ranges = items.groupBy("response_id").agg(F.max("item_no").cast("long").alias("_n")).select(
         "response_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    base_max = base.agg(F.max("id")).first()[0] or 0
-    new_id = (F.lit(base_max) + F.col("_before") + F.col("item_no")).cast("long")
+    if largest_id is None:
+        largest_id = base.agg(F.max("id")).first()[0] or 0
+    new_id = (F.lit(largest_id) + F.col("_before") + F.col("item_no")).cast("long")
     new_rows = items.join(ranges, "response_id").select(new_id.alias("id"), *SALES_COLUMNS[1:], *TRADE_UNIT)
     return base.join(latest, TRADE_UNIT, "left_anti").unionByName(new_rows)
 
@@ -231,23 +233,23 @@ def load_sales(spark: SparkSession, answers: DataFrame, base: DataFrame, run_dir
 # Monthly units and districts -----------------------------------------------------------
 
 def load_monthly_units(spark: SparkSession, lines: DataFrame, run_dir: str,
-                       base_paths: list[str] = ()) -> DataFrame:
-    """Wide reports -> stored (month, district, units_sold), first report row per key winning."""
+                       base_paths: list[str] = (), target: str | None = None) -> DataFrame:
+    """Wide reports -> stored (month, district, units_sold) in ``target``, first report row per key winning."""
     require_columns(lines, ["file_name", "line_no", "line"])
     _append_new(rejected_unit_cells(lines), f"{run_dir}/quarantine/cells", ["file_name", "line_no", "month"])
-    target = f"{run_dir}/table"
+    target = target or f"{run_dir}/table"
     stored = read_folders(spark, UNITS_SCHEMA, list(base_paths) + [target])
     insert_if_absent(monthly_units(lines), stored, UNIT_KEY, target)
     return read_folders(spark, UNITS_SCHEMA, list(base_paths) + [target])
 
 
 def load_districts(spark: SparkSession, districts: DataFrame, run_dir: str,
-                   base_paths: list[str] = ()) -> DataFrame:
-    """District CSV rows -> stored dimension of distinct (code, district), values as given."""
+                   base_paths: list[str] = (), target: str | None = None) -> DataFrame:
+    """District CSV rows -> stored dimension of distinct (code, district) in ``target``, values as given."""
     require_columns(districts, ["district", "code"])
     rows = (districts.filter(F.col("district").isNotNull() & F.col("code").isNotNull())
             .select("code", "district").distinct())
-    target = f"{run_dir}/table"
+    target = target or f"{run_dir}/table"
     stored = read_folders(spark, DISTRICTS_SCHEMA, list(base_paths) + [target])
     insert_if_absent(rows, stored, ["code", "district"], target)
     return read_folders(spark, DISTRICTS_SCHEMA, list(base_paths) + [target])

@@ -1,64 +1,72 @@
-"""Whole runs: plan the requests, fetch them, land the answers and load them into the stored tables."""
+"""Whole runs: plan the requests, fetch them, land the answers and load them into the stored tables.
+
+Every run has a folder of its own (``run_dir``) and works on the stored tables below ``root``
+(``plans.store``). A run that was stopped is started again with the same folder: it sends only the
+requests that are open and loads what is missing. The next run gets a new folder.
+"""
 
 from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from areaflow.operators.loads import read_folders
 from areaflow.plans.comparison import transactions_vs_turnover
-from areaflow.plans.fetching import flow_request_fetch, trade_request_fetch
-from areaflow.plans.ingest import (
-    DISTRICTS_SCHEMA, FLOW_SCHEMA, SALES_SCHEMA, FlowLoad, SalesLoad, load_districts, load_flows, load_monthly_units,
-    load_sales,
+from areaflow.plans.fetching import (
+    FLOW_ANSWER_COLUMNS, fetch_trades, flow_request_fetch, unanswered_requests,
 )
+from areaflow.plans.ingest import SALES_COLUMNS, load_districts, load_flows, load_monthly_units
+from areaflow.plans.requests import flow_request_grid
+from areaflow.plans.store import StoredSales, add_flows, replace_sales, stored_table
 from areaflow.sources.fetch import Transport
 
 
-def refresh_flows(spark: SparkSession, districts: DataFrame, transport_factory: Callable[[], Transport],
-                  base_paths: list[str], run_dir: str, sleep: Callable[[float], None] = time.sleep) -> FlowLoad:
-    """Fetches every planned flow request and adds the new keys to the flow table of ``run_dir``.
+@dataclass
+class FlowRefresh:
+    """Result of a flow run: the stored table, the rows added per month, and the requests left unanswered."""
+
+    table: DataFrame
+    added_per_month: DataFrame
+    unanswered: DataFrame
+
+
+def refresh_flows(spark: SparkSession, districts: DataFrame, transport_factory: Callable[[], Transport], root: str,
+                  run_dir: str, sleep: Callable[[float], None] = time.sleep, extra: DataFrame | None = None) -> FlowRefresh:
+    """Fetches every planned flow request and adds the new keys to the stored flows.
 
-    Use the same ``run_dir`` each month: its table keeps what earlier runs added.
+    Requests that no attempt answered are also written to ``run_dir/unanswered``.
     """
-    answers = flow_request_fetch(spark, districts, transport_factory, f"{run_dir}/answers", sleep=sleep)
-    return load_flows(spark, answers, base_paths, run_dir)
+    answers = flow_request_fetch(spark, districts, transport_factory, f"{run_dir}/answers", sleep=sleep, extra=extra)
+    load = load_flows(spark, answers, [f"{root}/flows"], run_dir)
+    table = add_flows(load.added, root)
+    unanswered = unanswered_requests(flow_request_grid(spark, districts), FLOW_ANSWER_COLUMNS, answers)
+    unanswered.write.mode("overwrite").parquet(f"{run_dir}/unanswered")
+    return FlowRefresh(table, load.added_per_month, spark.read.parquet(f"{run_dir}/unanswered"))
 
 
-def refresh_sales(spark: SparkSession, districts: DataFrame, transport_factory: Callable[[], Transport],
-                  base: DataFrame, run_dir: str, sleep: Callable[[float], None] = time.sleep) -> SalesLoad:
-    """Fetches every planned district-month of sales and replaces those with a complete answer.
+def refresh_sales(spark: SparkSession, districts: DataFrame, transport_factory: Callable[[], Transport], root: str,
+                  run_dir: str, sleep: Callable[[float], None] = time.sleep, extra: DataFrame | None = None) -> StoredSales:
+    """Fetches every planned district-month of sales and replaces those whose final answer is complete.
 
-    Use the same ``run_dir`` each month: its log keeps the answers of earlier runs.
+    District-months left as they were are also written to ``run_dir/unreplaced``.
     """
-    answers = trade_request_fetch(spark, districts, transport_factory, f"{run_dir}/answers", sleep=sleep)
-    return load_sales(spark, answers, base, run_dir)
+    fetched = fetch_trades(spark, districts, transport_factory, run_dir, sleep=sleep, extra=extra)
+    stored = replace_sales(spark, fetched.final(), root, run_dir)
+    stored.unreplaced_units.write.mode("overwrite").parquet(f"{run_dir}/unreplaced")
+    return StoredSales(stored.table, spark.read.parquet(f"{run_dir}/unreplaced"))
 
 
 def monthly_refresh(spark: SparkSession, flow_answers: DataFrame, trade_answers: DataFrame, districts: DataFrame,
-                    report_lines: DataFrame, stored: dict[str, str], target: str) -> DataFrame:
-    """Brings the four stored tables up to date and compares sales with movement over them.
+                    report_lines: DataFrame, root: str, run_dir: str) -> DataFrame:
+    """Brings the four stored tables up to date with what was delivered and compares sales with movement over them.
 
-    ``stored`` names the folders of the tables so far: flows, sales, districts and monthly_units;
-    a table without one starts empty. The refreshed tables are written to ``target/<name>``, so
-    the next run takes those as ``stored``. What is rejected lies with its reason under
-    ``target/load/<name>/quarantine``. A stopped run leaves the earlier tables as they were.
+    What is rejected lies with its reason under ``run_dir/<name>/quarantine``.
     """
-    def base(name: str) -> list[str]:
-        return [stored[name]] if name in stored else []
-
-    def work(name: str) -> str:
-        return f"{target}/load/{name}"
-
-    flows = load_flows(spark, flow_answers, base("flows"), work("flows")).table
-    flows.hint("rebalance", "date").write.partitionBy("date").parquet(f"{target}/flows")
-    sales = spark.read.parquet(stored["sales"]) if "sales" in stored else spark.createDataFrame([], SALES_SCHEMA)
-    load_sales(spark, trade_answers, sales, work("sales")).with_units.write.parquet(f"{target}/sales")
-    load_districts(spark, districts, work("districts"), base("districts")).write.parquet(f"{target}/districts")
-    load_monthly_units(spark, report_lines, work("monthly_units"), base("monthly_units")).write.parquet(
-        f"{target}/monthly_units")
-    return transactions_vs_turnover(
-        read_folders(spark, FLOW_SCHEMA, [f"{target}/flows"]), read_folders(spark, SALES_SCHEMA, [f"{target}/sales"]),
-        read_folders(spark, DISTRICTS_SCHEMA, [f"{target}/districts"]))
+    add_flows(load_flows(spark, flow_answers, [f"{root}/flows"], f"{run_dir}/flows").added, root)
+    replace_sales(spark, trade_answers, root, f"{run_dir}/sales")
+    load_districts(spark, districts, f"{run_dir}/districts", target=f"{root}/districts")
+    load_monthly_units(spark, report_lines, f"{run_dir}/monthly_units", target=f"{root}/monthly_units")
+    return transactions_vs_turnover(stored_table(spark, root, "flows"), stored_table(spark, root, "sales").select(*SALES_COLUMNS),
+                                    stored_table(spark, root, "districts"))

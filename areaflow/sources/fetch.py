@@ -60,8 +60,9 @@ FLOW_RETRY = RetryPolicy()
 # The sale service: 3 attempts of 30 s; wait 2 s after a time-out; any HTTP error ends it.
 TRADE_RETRY = RetryPolicy(wait_after_unavailable_s=None, retry_other_errors=False)
 
-# (request row, attempt number, timeout in seconds) -> (HTTP status, body text)
-Transport = Callable[[dict, int, float], tuple[int, str]]
+# (request row, attempt number, timeout in seconds) -> (HTTP status, body text). A transport that plays
+# back stored answers may add the response_id and the fetch time under which they are known.
+Transport = Callable[[dict, int, float], tuple]
 
 ATTEMPT_FIELDS = [
     T.StructField("response_id", T.LongType()),
@@ -111,13 +112,14 @@ def attempt_request(row: dict, transport: Transport, policy: RetryPolicy,
     for attempt in range(1, policy.attempts + 1):
         last = attempt == policy.attempts
         try:
-            status, body = transport(row, attempt, policy.timeout_s)
+            status, body, *known = transport(row, attempt, policy.timeout_s)
         except FetchTimeout:
             out.append({"fetched_at": clock(), "http_status": None, "attempt": attempt, "body": None})
             if not last:
                 sleep(policy.wait_after_timeout_s)
             continue
-        out.append({"fetched_at": clock(), "http_status": int(status), "attempt": attempt, "body": body})
+        out.append({"fetched_at": clock(), "http_status": int(status), "attempt": attempt, "body": body}
+                   | dict(zip(("response_id", "fetched_at"), known)))
         if status == 200:
             return out
         if status == 503 and policy.wait_after_unavailable_s is not None:

@@ -48,15 +48,16 @@ TRADE_ITEM_COLUMNS = ["apt_name", "build_year", "deal_amount", "deal_year", "dea
 _CORRUPT = "_corrupt_record"
 _XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
                 "ignoreSurroundingSpaces": "false"}
-# Name of the first element, after an optional byte-order mark, declaration, comments
-# and doctype.
-_ROOT_PATTERN = r"^(?:\x{FEFF}|\s|<\?(?s:.*?)\?>|<!--(?s:.*?)-->|<!DOCTYPE[^>]*>)*<([A-Za-z_][-\w.:]*)"
-
-
-# The whole text up to its end: what may precede the root, the root up to its first closing tag
-# (the services never nest the root's name), then only white space, comments and instructions.
-_WHOLE_DOCUMENT = (_ROOT_PATTERN + r"""(?:\s(?:[^>"']|"[^"]*"|'[^']*')*?)?(?:/>|>(?>(?s:.*?)</\1\s*>))"""
-                   r"(?:\s++|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*+\z")
+# Comments, CDATA sections, instructions and a doctype, whose text could look like tags. One that is
+# never closed takes the rest of the text with it and leaves its first character, which no valid
+# document has after its root.
+_NO_ELEMENTS = (r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>|<!DOCTYPE[^>\[]*+(?:\[[^\]]*+\])?+[^>]*+>|(<)[!?].*")
+# Runs of characters are taken as a whole: a group repeated per character would need a stack as deep
+# as the text is long.
+_ROOT_PATTERN = r"^[\x{FEFF}\s]*+<([A-Za-z_][-\w.:]*+)"
+# The root, without those, up to its first closing tag (the services never nest the root's name),
+# then white space alone.
+_WHOLE_DOCUMENT = _ROOT_PATTERN + r"(?=[\s/>])(?:[^<]*?/>|(?>(?s:.*?)</\1\s*+>))\s*+\z"
 
 
 def _item_type(tags: dict[str, str]) -> str:
@@ -73,12 +74,13 @@ def _answer_schema(tags: dict[str, str], bare_body_root: bool) -> str:
     return "struct<" + ",".join(fields) + ">"
 
 
-def root_element(body: Column) -> Column:
-    return F.regexp_extract(body, _ROOT_PATTERN, 1)
+def _elements(body: Column) -> Column:
+    """The text of a document without comments, CDATA sections, instructions and doctype."""
+    return F.regexp_replace(body, _NO_ELEMENTS, "$1")
 
 
 def _parse(answers: DataFrame, tags: dict[str, str], bare_body_root: bool) -> DataFrame:
-    """Add ``_x`` (parsed tree), ``_root`` and ``well_formed`` to each answer row.
+    """Add ``_x`` (parsed tree), ``_root`` (name of the root element) and ``well_formed`` to each answer row.
 
     The parse is emitted by a generator (``inline_outer`` of a one-element array, so
     exactly one row per answer). Filters on what is derived from the parse cannot be
@@ -88,11 +90,12 @@ def _parse(answers: DataFrame, tags: dict[str, str], bare_body_root: bool) -> Da
     the scan.
     """
     x = F.from_xml(F.col("body"), _answer_schema(tags, bare_body_root), _XML_OPTIONS)
-    once = F.array(F.struct(x.alias("_x"), root_element(F.col("body")).alias("_root")))
+    once = F.array(F.struct(x.alias("_x"), _elements(F.col("body")).alias("_elements")))
     parsed = spread_if_narrow(answers).select("*", F.inline_outer(once))
-    well_formed = (F.col("body").isNotNull() & F.col("_x").isNotNull()
-                   & F.col(f"_x.{_CORRUPT}").isNull() & F.col("body").rlike(_WHOLE_DOCUMENT))
-    return parsed.withColumn("well_formed", F.coalesce(well_formed, F.lit(False)))
+    # The name is found only if nothing follows the root.
+    root = F.regexp_extract("_elements", _WHOLE_DOCUMENT, 1)
+    well_formed = F.col("_x").isNotNull() & F.col(f"_x.{_CORRUPT}").isNull() & (F.col("_root") != "")
+    return parsed.withColumn("_root", root).drop("_elements").withColumn("well_formed", F.coalesce(well_formed, F.lit(False)))
 
 
 def _count(arr: Column) -> Column:

@@ -7,10 +7,15 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from areaflow.operators.loads import same_months
 from areaflow.operators.sales import sales_in_period
 from areaflow.plans import ingest, reports
-from areaflow.plans.refresh import refresh_sales
+from areaflow.plans.fetching import FLOW_ANSWER_COLUMNS, open_requests, send_requests
+from areaflow.plans.ingest import FLOW_SCHEMA
+from areaflow.plans.refresh import refresh_flows, refresh_sales
+from areaflow.plans.store import fill_store, stored_table
 from areaflow.session import new_run_dir
+from areaflow.sources.fetch import FLOW_RETRY, FetchTimeout
 from areaflow.sources.xml_answers import parse_flow_answers, parse_trade_answers
 from tests.conftest import tables
 
@@ -43,15 +48,19 @@ def _service():
     return send
 
 
+def _stored_sales(spark, rows):
+    root = new_run_dir(spark, "t-store")
+    fill_store(root, sales=spark.createDataFrame(
+        rows, "id long, apt_name string, build_year string, deal_date string, floor string, district_code string"))
+    return root
+
+
 def test_sales_refresh_replaces_months_and_a_second_run_changes_nothing(spark):
     districts = spark.createDataFrame([("A", "1168000000")], "district string, code string")
-    base = spark.createDataFrame(
-        [(1, "old", "1990", "202603", "1", "11680"), (2, "kept", "1990", "202603", "1", "99999")],
-        "id long, apt_name string, build_year string, deal_date string, floor string, district_code string")
-    run = new_run_dir(spark, "t-refresh")
+    root = _stored_sales(spark, [(1, "old", "1990", "202603", "1", "11680"), (2, "kept", "1990", "202603", "1", "99999")])
     seen = []
     for _ in range(2):
-        load = refresh_sales(spark, districts, _service, base, run, sleep=lambda s: None)
+        load = refresh_sales(spark, districts, _service, root, new_run_dir(spark, "t-refresh"), sleep=lambda s: None)
         rows = load.table.collect()
         assert len({r.id for r in rows}) == len(rows)
         assert load.unreplaced_units.count() == 0
@@ -61,6 +70,75 @@ def test_sales_refresh_replaces_months_and_a_second_run_changes_nothing(spark):
     assert names.count("full") == 301 and "kept" in names and "old" not in names
 
 
+def _service_that_fails_again():
+    def send(row, attempt, timeout):
+        if row["num_of_rows"] > 300:
+            return 500, "no"
+        return _service()(row, attempt, timeout)
+    return send
+
+
+def test_a_failed_second_request_takes_the_place_of_the_first(spark):
+    districts = spark.createDataFrame([("A", "1168000000")], "district string, code string")
+    root = _stored_sales(spark, [(1, "old", "1990", "202603", "1", "11680")])
+    load = refresh_sales(spark, districts, _service_that_fails_again, root, new_run_dir(spark, "t-refresh"), sleep=lambda s: None)
+    assert [(r.lawd_cd, r.deal_ymd) for r in load.unreplaced_units.collect()] == [("11680", "202603")]
+    assert [r.apt_name for r in load.table.where("deal_date = '202603'").collect()] == ["old"]
+
+
+def _service_that_stops(calls, stop_after):
+    def factory():
+        def send(row, attempt, timeout):
+            calls.add(1)
+            if stop_after and row["dest_code"] == "2":
+                raise RuntimeError("stopped half-way")
+            return 200, _flow_body("202601", 1)
+        return send
+    return factory
+
+
+def test_a_stopped_fetch_keeps_its_portions_and_goes_on_with_the_rest(spark):
+    requests = spark.createDataFrame([("1", str(k), "202601", "202603") for k in range(12)],
+                                     "origin_code string, dest_code string, from_ym string, to_ym string")
+    landing = f"{new_run_dir(spark, 't-fetch')}/answers"
+
+    def fetch(calls, stop):
+        return send_requests(requests, FLOW_ANSWER_COLUMNS, _service_that_stops(calls, stop), FLOW_RETRY, landing, 1,
+                             lambda s: None, portion=2)
+
+    with pytest.raises(Exception, match="stopped half-way"):
+        fetch(spark.sparkContext.accumulator(0), True)
+    left = open_requests(requests, FLOW_ANSWER_COLUMNS, landing).count()
+    calls = spark.sparkContext.accumulator(0)
+    assert fetch(calls, False).count() == 12 and calls.value == left < 12
+    assert fetch(calls, False).count() == 12 and calls.value == left
+
+
+def test_flow_refresh_adds_new_keys_and_lists_what_was_not_answered(spark):
+    districts = spark.createDataFrame([("A", "1168000000"), ("B", "1111000000")], "district string, code string")
+    root = new_run_dir(spark, "t-store")
+
+    def service():
+        def send(row, attempt, timeout):
+            if row["origin_code"] == row["dest_code"]:
+                raise FetchTimeout("made up")
+            return 200, _flow_body(row["from_ym"], 5)
+        return send
+
+    for added in (2, 0):
+        run = refresh_flows(spark, districts, service, root, new_run_dir(spark, "t-refresh"), sleep=lambda s: None)
+        assert run.table.count() == 2 and run.unanswered.count() == 4
+        assert sum(r.rows_added for r in run.added_per_month.collect()) == added
+
+
+def test_flow_loads_read_only_the_months_at_hand(spark):
+    root = new_run_dir(spark, "t-store")
+    fill_store(root, flows=spark.createDataFrame([(m, "P", "P", "A", "C", 1, 1, 0) for m in (202601, 202602)], FLOW_SCHEMA))
+    rows = spark.createDataFrame([(202602, "P", "P", "A", "B", 1, 1, 0)], FLOW_SCHEMA)
+    plan = same_months(stored_table(spark, root, "flows"), rows, "date")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan and "(date#" in plan and "= 202602)" in plan
+
+
 def test_later_sale_answers_are_loaded_and_complete_what_was_open(spark):
     base = spark.createDataFrame([], "id long, apt_name string, build_year string, deal_date string, "
                                      "floor string, district_code string")
@@ -98,6 +176,21 @@ def test_new_reports_are_added_and_short_lines_hold_no_data(spark):
     assert {r.district for r in stored.collect()} >= {"A", "B"}
 
 
+LONG = 100_000
+
+
+@pytest.mark.parametrize(("before", "inside", "after", "status"), [
+    (" " * LONG, "", "", "ok"), ("", f"<x a='{'y' * LONG}'/>", "", "ok"), ("", "<!-- </response> -->", "", "ok"),
+    ("", "<x><![CDATA[</response>]]></x>", "", "ok"), ("<?xml version='1.0'?>\n<!DOCTYPE response>", "", " " * LONG, "ok"),
+    ("", "", "<!--" * LONG, "malformed"), ("", "", "<![CDATA[x]]>" * 2 + "x", "malformed"), ("", "<!-- </response>", "", "malformed"),
+    ("x", "", "", "malformed"), ("", "\U0001F600a" * LONG, "", "ok")], ids=range(10))
+def test_long_texts_comments_and_sections_do_not_change_the_status(spark, before, inside, after, status):
+    now = datetime(2026, 3, 1)
+    body = before + _sales_body("1", "202601", ["a"]).replace("<body>", f"{inside}<body>") + after
+    sale = spark.createDataFrame([(1, "1", "202601", 1, 300, now, 200, 1, body)], SALE)
+    assert parse_trade_answers(sale).first().status == status
+
+
 @pytest.mark.parametrize(("after", "status"), [
     ("", "ok"), (" \n<!-- end --><?pi x?>\n", "ok"), ("text", "malformed"), ("<response/>", "malformed"),
     ("<response><body/></response>", "malformed"), ("<other></other>", "malformed")])
