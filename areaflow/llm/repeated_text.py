@@ -15,9 +15,10 @@ An anchor's range is all strings that it is the anchor of.
 
 Repeats within a task are settled there, so that text copied very often sends one row per task.
 
-Documents are compared as UTF-8 in the order of doc_id, and no match crosses documents. Rows
-with the same doc_id count as one document; a document without doc_id is left as it is. Null
-texts count as empty. Identifiers are 64-bit hashes.
+Documents are compared as UTF-8 in the order of doc_id, and no match crosses documents. A row that is
+given twice counts once, and both copies keep the same text; a doc_id must not stand for different
+texts. A document without doc_id is left as it is. Null texts count as empty. Identifiers are 64-bit
+hashes.
 """
 
 from __future__ import annotations
@@ -103,6 +104,11 @@ def _joined(parts: list[tuple[bytes, int, int]]) -> tuple[np.ndarray, np.ndarray
             np.cumsum([len(d) for d in data]))
 
 
+def _same_as_before(*columns: np.ndarray) -> np.ndarray:
+    """Which rows equal the one before them, as the places of a repeated row do."""
+    return np.concatenate([[False], np.logical_and.reduce([c[1:] == c[:-1] for c in columns])])
+
+
 def _ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row per anchor. ``place`` holds the range's start, its number of strings less one, and whether it is settled."""
     for batch in batches:
@@ -126,6 +132,10 @@ def _ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             continue
         bucket, refined, doc_id, place = map(np.concatenate, zip(*found, strict=True))
         order = np.lexsort((place, doc_id, refined))
+        once = np.sort(order[~_same_as_before(refined[order], doc_id[order], place[order])])
+        if len(once) < len(order):
+            bucket, refined, doc_id, place = bucket[once], refined[once], doc_id[once], place[once]
+            order = np.lexsort((place, doc_id, refined))
         again = order[1:][refined[order[1:]] == refined[order[:-1]]]
         place[again] |= 1
         bucket[again] = refined[again] * doc_id[again].astype(np.uint64) + place[again].astype(np.uint64) >> np.uint64(33)
@@ -143,6 +153,7 @@ def _settled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if rows.empty:
             continue
         rows = rows if carried is None else pd.concat([carried, rows])
+        rows = rows[~_same_as_before(*(rows[c].to_numpy() for c in ("bucket", "refined", "doc_id", "place")))]
         bucket, refined = rows["bucket"].to_numpy(), rows["refined"].to_numpy()
         new_bucket = np.concatenate([[True], np.diff(bucket) != 0])
         earliest = new_bucket | np.concatenate([[True], np.diff(refined) != 0])
@@ -193,6 +204,7 @@ def _strings(context: list[bytes], doc_id: np.ndarray, start: np.ndarray) -> tup
 def _earliest_and_repeats(string: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, pd.DataFrame]:
     """Where each string occurs first, and the runs (doc_id, start, stop) of all other strings."""
     order = np.lexsort((start, doc_id, string))
+    order = order[~_same_as_before(string[order], doc_id[order], start[order])]
     new = np.concatenate([[True], np.diff(string[order]) != 0])
     again = order[~new]
     again = again[np.lexsort((start[again], doc_id[again]))]
@@ -241,17 +253,19 @@ def _repeated_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         return _earliest_and_repeats(*_strings(rows["context"].tolist(), rows["doc_id"].to_numpy(), rows["start"].to_numpy()))[1]
 
     kept: list[pd.DataFrame] = []
-    string = None  # the last single string so far
+    last_string = None  # the last single string so far
     for batch in batches:
         single = batch["context"].isna()
         settled = batch["stop"].notna()
         yield batch.loc[settled, ["doc_id", "start", "stop"]]
         strings = batch[single & ~settled]
         if not strings.empty:
-            key = strings["key"].to_numpy()
-            again = np.concatenate([[string is not None and key[0] == string], key[1:] == key[:-1]])
+            strings = strings[["key", "doc_id", "start"]]
+            strings = strings if last_string is None else pd.concat([last_string, strings])
+            strings = strings[~_same_as_before(*(strings[c].to_numpy() for c in strings))]
+            again = _same_as_before(strings["key"].to_numpy())
             yield strings.loc[again, ["doc_id", "start"]].assign(stop=strings["start"] + LENGTH)
-            string = key[-1]
+            last_string = strings.iloc[-1:]
         batch = batch[~single]
         if batch.empty:
             continue
