@@ -3,12 +3,13 @@
 A unit starts at every sentence or line and runs over whole ones until it has ``MIN_WORDS``
 words, so that short sentences are only removed together with their neighbours. Every whole line
 is a unit too, however short, and so are the last sentences of a line that have as many words
-together. Units are
+together. Repeated units that lie side by side are removed if they have ``MIN_WORDS`` words together,
+so a short line that many texts share stays, unless more repeated text stands beside it. Units are
 normalised (lower case, single spaces) and hashed; the earliest unit of each digest, by doc_id
 and then by place, stays, and the text of all others is removed.
 
 Offsets are code points of the original text. Null texts count as empty, and a document without
-doc_id is left as it is.
+doc_id is left as it is. A row that is given twice counts once, and both copies keep the same text.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MIN_WORDS = 6
+MIN_WORDS = 13
 BREAK = re.compile(r"[.!?]\s+|\n\s*")
 
 
@@ -62,7 +63,7 @@ def _units(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataF
     for batch in batches:
         rows = pd.DataFrame([(*unit, doc_id) for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
                              for unit in find_units(text or "", min_words)], columns=["digest", "start", "stop", "doc_id"])
-        rows = rows.sort_values(["doc_id", "start"])
+        rows = rows.drop_duplicates(["digest", "doc_id", "start"]).sort_values(["doc_id", "start"])
         rows["again"] = rows.duplicated("digest")
         places = zip(rows.loc[rows["again"], "doc_id"], rows.loc[rows["again"], "start"], strict=True)
         rows.loc[rows["again"], "digest"] = pd.Series(
@@ -70,7 +71,7 @@ def _units(batches: Iterator[pd.DataFrame], min_words: int) -> Iterator[pd.DataF
         yield rows
 
 
-def _cut() -> Column:
+def _cut(min_words: int) -> Column:
     @F.pandas_udf("text string, removed array<struct<start: long, stop: long>>")
     def of(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         kept, removed = [], []
@@ -82,6 +83,7 @@ def _cut() -> Column:
                 else:
                     runs.append({"start": start, "stop": stop})
             text = text or ""
+            runs = [run for run in runs if len(text[run["start"]:run["stop"]].split()) >= min_words]
             borders = [0, *(b for run in runs for b in (run["start"], run["stop"])), len(text)]
             kept.append("".join(text[a:b] for a, b in zip(borders[::2], borders[1::2], strict=True)))
             removed.append(runs)
@@ -95,8 +97,8 @@ def without_repeated_sentences(documents: DataFrame, min_words: int = MIN_WORDS)
     texts = documents.select("doc_id", "text")
     units = texts.where("doc_id is not null").mapInPandas(
         lambda batches: _units(batches, min_words), "digest binary, start long, stop long, doc_id long, again boolean")
-    place = F.row_number().over(Window.partitionBy("digest").orderBy("doc_id", "start"))
+    place = F.rank().over(Window.partitionBy("digest").orderBy("doc_id", "start"))
     later = units.withColumn("place", place).where("again or place > 1")
     spans = later.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return texts.join(spans, "doc_id", "left").select("doc_id", _cut().alias("cut")).select(
+    return texts.join(spans, "doc_id", "left").select("doc_id", _cut(min_words).alias("cut")).select(
         "doc_id", "cut.*", F.expr("aggregate(cut.removed, 0L, (n, s) -> n + s.stop - s.start)").alias("n_removed"))
