@@ -5,8 +5,8 @@ compressed in pieces with each of them. How many bytes per byte of text the good
 saves over the bad one, together with how far the text compresses at all, becomes a
 probability through a logistic calibration on labelled documents that built no dictionary.
 
-The dictionaries and the calibration see a bounded sample of labelled rows; every whole text is
-scored. Null texts count as empty. An empty text, or one scored when the labels hold one class
+The dictionaries and the calibration see a bounded number of labelled rows, and of those the whole
+texts: a dictionary is built of pieces from all over a text. Every whole text is scored. Null texts count as empty. An empty text, or one scored when the labels hold one class
 only, gets the sample's share of good documents.
 """
 
@@ -22,8 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_PER_CLASS = 1500
-SAMPLE_CHARS = 20_000
 DICTIONARY_BYTES = 32_768
+#: Pieces of a text that a dictionary is built of, evenly spread over it, and their code points.
+DICTIONARY_PIECES = 3
+DICTIONARY_PIECE_CHARS = 2000
 PIECE = 256
 LEVEL = 3
 PREDICT_GOOD = 0.7
@@ -56,14 +58,29 @@ def _measures(text: str, dictionaries: tuple[bytes, bytes]) -> list[float]:
     return [saved / (len(data) + 1), ratio, ratio ** 2]
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    data = [t.encode("utf-8", "replace")[i:i + 2000] for t in texts for i in range(0, min(len(t), 6000), 2000)]
+def _dictionary(pieces: list[str]) -> bytes:
+    data = [piece.encode("utf-8", "replace") for piece in pieces]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, data).as_bytes()
     except zstandard.ZstdError:  # too little text to choose from: all of it is the dictionary
         return b"\n".join(data)[:DICTIONARY_BYTES].ljust(8, b" ")
 
 
+def _pieces(text: str) -> Column:
+    """Pieces of a text column, the first at its start and the last at its end; a short text is one piece."""
+    step = f"greatest(char_length({text}) - {DICTIONARY_PIECE_CHARS}, 0) / {DICTIONARY_PIECES - 1}"
+    return F.expr(f"""array_distinct(transform(sequence(0, {DICTIONARY_PIECES - 1}),
+        k -> substring({text}, cast(floor(k * {step}) as int) + 1, {DICTIONARY_PIECE_CHARS})))""")
+
+
+def _measured(text: Column | str, dictionaries: tuple[bytes, bytes]) -> Column:
+    @F.pandas_udf("array<double>")
+    def of(texts: pd.Series) -> pd.Series:
+        return pd.Series([[float(m) for m in _measures(t, dictionaries)] for t in texts], dtype=object)
+
+    return of(text)
+
+
 def _calibrated(rows: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Logistic regression by Newton's method, slightly regularised."""
     mean, spread = rows.mean(axis=0), rows.std(axis=0) + 1e-9
@@ -83,19 +100,23 @@ def train(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_C
         ids = (labels.where(F.col("quality") == quality).select("doc_id", "quality")
                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class))
         chosen = ids if chosen is None else chosen.union(ids)
-    rows = (documents.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_CHARS).alias("text"))
-            .join(F.broadcast(chosen), "doc_id").where("text <> ''")
-            .groupBy("quality", "text").agg(F.min("doc_id").alias("doc_id")).toPandas().sort_values("doc_id"))
+    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text <> ''")
+            .groupBy("quality", "text").agg(F.min("doc_id").alias("doc_id"))
+            .withColumn("builds", F.pmod(F.hash("doc_id"), F.lit(2)) == 0).checkpoint())
     totals = {r["quality"]: r["n"] for r in labels.where("quality in (0, 1)").groupBy("quality")
               .agg(F.count("*").alias("n")).collect()}
     share = totals.get(1, 0) / sum(totals.values()) if totals else 0.5
-    by_class = [rows[rows["quality"] == quality] for quality in (0, 1)]
-    if min(map(len, by_class)) < 2:
+    building = rows.where("builds").select("quality", "doc_id", _pieces("text").alias("pieces")).toPandas().sort_values("doc_id")
+    by_class = [[piece for pieces in building.loc[building["quality"] == quality, "pieces"] for piece in pieces]
+                for quality in (0, 1)]
+    if not all(by_class):
+        return Model(None, (), (), (), share)
+    dictionaries = tuple(map(_dictionary, by_class))
+    held = rows.where("not builds").select("quality", "doc_id", _measured("text", dictionaries).alias("measures")).toPandas()
+    good = held.sort_values("doc_id")["quality"].to_numpy(dtype=float)
+    if len(set(good)) < 2:
         return Model(None, (), (), (), share)
-    dictionaries = tuple(_dictionary(c["text"].tolist()[::2]) for c in by_class)
-    held = pd.concat([c.iloc[1::2] for c in by_class])
-    good = held["quality"].to_numpy(dtype=float)
-    mean, spread, weights = _calibrated(np.array([_measures(t, dictionaries) for t in held["text"]]), good)
+    mean, spread, weights = _calibrated(np.array(held.sort_values("doc_id")["measures"].tolist()), good)
     weights[0] += np.log(share / (1 - share)) - np.log(good.mean() / (1 - good.mean()))  # the classes' true shares
     return Model(dictionaries, *(tuple(map(float, v)) for v in (mean, spread, weights)), share)
 
