@@ -7,7 +7,8 @@ result is a union-free regular expression of the host's pages, its wrapper.
 
 Every page is aligned with its host's wrapper. A block that says the same at the same place on all
 pages, or is part of a list of links, is the host's own; slots and repeated groups hold the
-article. Elements and class words only tell which of them: those of surroundings are left out,
+article. Within an article element, shared text such as a common heading is the article's, unless it
+is set apart by a class or id of its own. Elements and class words only tell which of them: those of surroundings are left out,
 unless they hold nearly all the text that changes, and an article element is preferred where it
 holds most of the rest.
 
@@ -36,15 +37,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[/!?a-zA-Z][^>]*+>", re.S)
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[/!?a-zA-Z][^>]*+(?:>|\Z)", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
-                   "span strike strong sub sup time tt u var wbr".split())
+                   "span strike strong sub sup time tt u var wbr math mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle "
+                   "msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page.
-HIDDEN = frozenset("script style noscript template title textarea svg math iframe object select button".split())
+HIDDEN = frozenset("script style noscript template title textarea svg iframe object select button annotation".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that end an open one of the same kind.
 SIBLINGS = frozenset("p li dt dd tr td th option".split())
 #: Elements that hold what surrounds an article. A header does too, unless it is the article's own.
@@ -61,6 +64,8 @@ FRAME_SHARE = 0.9
 #: Pages that must agree before a text counts as the host's own.
 LEAST_PAGES = 3
 LONGEST_GROUP = 4
+#: Keys over which the pages of each host are spread when they meet its wrapper.
+SPREAD = 64
 #: Wrappers of one host that are aligned in one group, on average.
 GROUP_SIZE = 64
 
@@ -250,6 +255,12 @@ def _host_rules(wrapper: str, pages: int) -> HostRules:
     return _rules(json.loads(wrapper), pages)
 
 
+def _notice(path: tuple[str, ...]) -> bool:
+    """Whether a text that all pages share within their articles is set apart from the article's own, such as a legal note."""
+    tag, _, names = path[-1].partition(".")
+    return bool(names) and tag not in HEADINGS
+
+
 def main_text(page: str, rules: HostRules | None = None) -> str:
     """The article of a page, one line per block."""
     blocks = find_blocks(page)
@@ -262,7 +273,7 @@ def main_text(page: str, rules: HostRules | None = None) -> str:
         at = item_of.get(number)
         for path, text, _ in islice(rest, item["blocks"]):
             place = _place(path, rules.frames)
-            own = at is not None and (xxhash.xxh64_hexdigest(text) in rules.fixed[at]
+            own = at is not None and (xxhash.xxh64_hexdigest(text) in rules.fixed[at] and (place < 1 or _notice(path))
                                       or rules.links[at] and (rules.repeated[at] or not place))
             if place >= 0 and not own:
                 kept.append((place, text))
@@ -283,6 +294,8 @@ def extracted(html: Column | str, wrapper: Column | str, pages: Column | str) ->
 def page_texts(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url, text and its number of code points."""
     rows = pages.select("page_id", "url", "html", F.expr("try_parse_url(url, 'HOST')").alias("host"))
-    return rows.join(host_wrappers(rows), "host", "left").select(
+    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(SPREAD))
+    wrappers = host_wrappers(rows).select("*", F.expr(f"explode(sequence(0L, {SPREAD - 1}L)) as part"))
+    return rows.withColumn("part", part).join(wrappers, ["host", "part"], "left").select(
         "page_id", "url", extracted("html", "wrapper", F.coalesce("pages", F.lit(0))).alias("text")).withColumn(
         "n_chars", F.char_length("text").cast("long"))
