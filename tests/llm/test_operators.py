@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -156,8 +157,20 @@ def test_repeated_lines_and_their_short_ends_are_removed(spark):
     texts = ["Short line\nOne text follows here.", f"{line}\nOther words come after it. ", "Short line\nA different text.",
              f"{line}\nNot the same as before.", f"{line}\nOther words come after it. ", "Own. Short end."]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    kept = [r.text for r in repeated_sentences.without_repeated_sentences(rows).orderBy("doc_id").collect()]
-    assert kept == [*texts[:2], "A different text.", "Not the same as before.", "", texts[5]]
+    kept = [r.text for r in repeated_sentences.without_repeated_sentences(rows, min_words=6).orderBy("doc_id").collect()]
+    assert kept == [*texts[:3], "Not the same as before.", "", texts[5]]  # one short line is not enough
+
+
+def test_rows_given_twice_keep_their_text(spark):
+    rng = random.Random(9)
+    own, shared = ("".join(rng.choices("abcdefgh. ", k=400)) for _ in range(2))
+    rows = spark.createDataFrame([(1, shared), (2, own), (2, own), (3, own + shared), (3, own + shared)], "doc_id long, text string")
+    for repeated in (rows.coalesce(1), rows.repartition(5)):
+        for most_held in (1, 1000):
+            kept = sorted((r.doc_id, r.kept.decode()) for r in repeated_text.without_repeats(repeated, most_held).collect())
+            assert kept[:3] == [(1, shared), (2, own), (2, own)] and kept[3] == kept[4] and len(kept[3][1]) < 100
+        kept = sorted((r.doc_id, r.text) for r in repeated_sentences.without_repeated_sentences(repeated).collect())
+        assert kept[:3] == [(1, shared), (2, own), (2, own)]
 
 
 def test_article_without_its_surroundings(spark):
@@ -195,6 +208,18 @@ def test_fixed_notice_does_not_take_paragraphs_along(spark):
         assert _texts_of_host(spark, [page.format(i) for i in range(4)]) == [expected.format(i) for i in range(4)]
 
 
+def test_headings_and_formulas_that_articles_share_stay(spark):
+    page = "<body><article><h2>Summary</h2><p>Text {0}</p><p>As <math><mi>a</mi><mo>=</mo><mi>b</mi></math></p></article>"
+    assert _texts_of_host(spark, [page.format(i) for i in range(4)]) == [f"Summary\nText {i}\nAs a=b" for i in range(4)]
+
+
+def test_unclosed_tags_are_read_in_linear_time():
+    for tag in ("<a ", "<a '", "<!-- ", "<div "):
+        began = time.perf_counter()
+        assert page_text.main_text("<p>Text</p>" + tag * 200_001) == "Text"
+        assert time.perf_counter() - began < 5
+
+
 def test_wrappers_of_a_host_are_aligned_in_small_groups(spark, monkeypatch):
     sizes = spark.sparkContext.accumulator(0)
     align = page_text._align_group
