@@ -263,8 +263,8 @@ def _repeated_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             strings = strings[["key", "doc_id", "start"]]
             strings = strings if last_string is None else pd.concat([last_string, strings])
             strings = strings[~_same_as_before(*(strings[c].to_numpy() for c in strings))]
-            again = _same_as_before(strings["key"].to_numpy())
-            yield strings.loc[again, ["doc_id", "start"]].assign(stop=strings["start"] + LENGTH)
+            again = strings[_same_as_before(strings["key"].to_numpy())]
+            yield pd.DataFrame({"doc_id": again["doc_id"], "start": again["start"], "stop": again["start"] + LENGTH})
             last_string = strings.iloc[-1:]
         batch = batch[~single]
         if batch.empty:

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -115,6 +116,14 @@ def test_phrases_in_many_documents_are_not_held_in_one_task(spark, monkeypatch):
     assert kept == _without_repeats(texts) and too_many.value == 0
 
 
+def test_single_strings_are_compared_across_batches():
+    # Two places of string 7, one of them given twice, and one of string 8, in two batches.
+    rows = pd.DataFrame({"key": [7, 7, 7, 8], "doc_id": [1, 1, 2, 1], "start": [0, 0, 5, 9], "context": None, "stop": None})
+    for at in range(1, 4):
+        found = pd.concat(repeated_text._repeated_strings(iter([rows[:at].reset_index(drop=True), rows[at:].reset_index(drop=True)])))
+        assert found.to_numpy().tolist() == [[2, 5, 5 + repeated_text.LENGTH]]
+
+
 def test_fingerprints_in_few_bits_are_linked():
     rng = np.random.default_rng(1)
     left = rng.integers(-2**63, 2**63 - 1, 300, dtype=np.int64)
