@@ -35,9 +35,9 @@ CHUNKS = re.compile(r"(?= \S)")
 #: What keeps a text from being cut at every space.
 OTHER_SPACE = re.compile(r" \s|\0| \Z")
 #: Code points of text that become rows at once; a longer text is handled alone.
-CHARS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 2_000_000
 #: Code points of chunks and words whose ids a Python process remembers, besides as many older ones.
-KEPT_CHARS = 4_000_000
+KEPT_CHARS = 3_000_000
 
 #: ``place`` holds the word's number in the upper half and the position in the lower one.
 MERGE = """
