@@ -1,7 +1,7 @@
 """Best-fit packing of documents into training sequences of fixed length.
 
 Only documents longer than a sequence are cut. The number of pieces of each length, at most
-one count per possible length, decides the plan: a piece's gap is looked up among single
+one count per possible length, decides the plan: a piece's gap is looked up in an index of single
 lengths, sums of two and sums of three, and every combination that fills it exactly is used
 as often as its lengths are available. What is left is placed by best fit. Pieces then find
 their place by their rank within their length, so no task ever sees all pieces.
@@ -54,40 +54,61 @@ def _times(combination: tuple[int, ...], counts: np.ndarray) -> int:
     return min(int(counts[length]) // n for length, n in Counter(combination).items())
 
 
-def _fill_exactly(first: int, gap: int, counts: np.ndarray, most: int) -> tuple[int, ...] | None:
-    """At most ``most`` (up to three) available lengths that add up to ``gap``, beside a piece of length ``first``."""
-    if most and counts[gap] and _times((first, gap), counts):
-        return (gap,)
+class SumIndex:
+    """Available lengths of at least ``shortest``, in pairs and triples, by their sum.
 
-    def pair(total: int, *beside: int) -> tuple[int, ...] | None:
-        both = (counts[1:total] > 0) & (counts[total - 1:0:-1] > 0)
-        for a in np.flatnonzero(both)[::-1] + 1:
-            found = (int(a), total - int(a))
-            if 2 * a >= total and _times((first, *beside, *found), counts):
-                return found
-        return None
+    ``counts`` only ever falls, so a combination that is used up is dropped for good when it is met.
+    """
 
-    if most >= 2 and (found := pair(gap)):
-        return found
-    for c in [] if most < 3 else np.flatnonzero(counts[1:max(gap - 1, 1)])[::-1] + 1:
-        if found := pair(gap - int(c), int(c)):
-            return (int(c), *found)
-    return None
+    def __init__(self, counts: np.ndarray, shortest: int) -> None:
+        self.counts = counts
+        capacity = len(counts) - 1
+        lengths = np.flatnonzero(counts[shortest:]) + shortest
+        #: Of each sum, the longer part of every pair and the longest part of every triple, rising.
+        self.pairs: list[list[int]] = [[] for _ in range(capacity)]
+        self.triples: list[list[int]] = [[] for _ in range(capacity)]
+        for longer in lengths.tolist():
+            for total in (longer + lengths[(lengths <= longer) & (lengths < capacity - longer)]).tolist():
+                self.pairs[total].append(longer)
+        sums = np.array([total for total, found in enumerate(self.pairs) if found], dtype=np.int64)
+        least = np.array([self.pairs[total][0] for total in sums], dtype=np.int64)
+        for longest in lengths.tolist():
+            for total in (longest + sums[(least <= longest) & (sums < capacity - longest)]).tolist():
+                self.triples[total].append(longest)
+
+    def pair(self, total: int, *beside: int) -> tuple[int, ...] | None:
+        """Two lengths that add up to ``total`` and are available together with ``beside``."""
+        found = self.pairs[total]
+        while found and not _times((found[-1], total - found[-1]), self.counts):
+            found.pop()
+        pairs = ((longer, total - longer) for longer in reversed(found))
+        return next((pair for pair in pairs if _times((*beside, *pair), self.counts)), None)
+
+    def triple(self, total: int, *beside: int) -> tuple[int, ...] | None:
+        """Three lengths that add up to ``total`` and are available together with ``beside``."""
+        found = self.triples[total]
+        while found and not (self.counts[found[-1]] and self.pair(total - found[-1])):
+            found.pop()
+        for longest in reversed(found):
+            if self.counts[longest] and (pair := self.pair(total - longest, longest, *beside)):
+                return (longest, *pair)
+        return None
 
 
 def plan_sequences(length_counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """Combinations of lengths, each with the number of sequences that hold it.
 
-    Filling gaps exactly with many small pieces can leave too few of them for the best fit of
-    the rest, so the plan is made with triples, without them, with single pieces only and by
-    best fit alone, and the one with the fewest sequences is taken.
+    Pairs and triples that took the smallest pieces would leave none for the gaps of the best fit,
+    so pieces below a reserved length take no part in them. How many small pieces the rest needs
+    depends on the lengths: the plan is made with several reserves, and of those with the fewest
+    sequences, the one that reserves least is taken.
     """
-    plans = [_plan(length_counts, capacity, most) for most in (3, 2, 1, 0)]
+    plans = [_plan(length_counts, capacity, capacity * share // 16 + 1) for share in (0, 1, 2, 4, 6)]
     return min(plans, key=lambda plan: sum(times for _, times in plan))
 
 
-def _plan(length_counts: dict[int, int], capacity: int, most: int) -> list[tuple[tuple[int, ...], int]]:
-    """Exact fillings of up to ``most`` pieces beside the longest one, then best fit.
+def _plan(length_counts: dict[int, int], capacity: int, shortest: int) -> list[tuple[tuple[int, ...], int]]:
+    """Exact fillings first, those of two and three pieces from ``shortest`` on, then best fit.
 
     Each step uses up a length or fills a kind of gap, so the plan's size depends on
     ``capacity`` and not on the number of pieces.
@@ -97,13 +118,27 @@ def _plan(length_counts: dict[int, int], capacity: int, most: int) -> list[tuple
         counts[length] = n
     plan = [((capacity,), int(counts[capacity]))] if counts[capacity] else []
     counts[capacity] = 0
-    for length in range(capacity - 1, 0, -1):
-        while counts[length] and (rest := _fill_exactly(length, capacity - length, counts, most)):
-            combination = (length, *rest)
-            times = _times(combination, counts)
-            for part in combination:
-                counts[part] -= times
-            plan.append((combination, times))
+
+    def take(combination: tuple[int, ...]) -> None:
+        times = _times(combination, counts)
+        for part in combination:
+            counts[part] -= times
+        plan.append((combination, times))
+
+    # Two pieces that fill a sequence can always share one without loss, so they come first.
+    for length in range(capacity - 1, (capacity - 1) // 2, -1):
+        if _times((length, capacity - length), counts):
+            take((length, capacity - length))
+    index = SumIndex(counts, shortest)
+    for length in range(capacity - 1, shortest - 1, -1):
+        gap = capacity - length
+        while counts[length] and (rest := index.pair(gap, length) or index.triple(gap, length)):
+            take((length, *rest))
+    return plan + _best_fit(counts, capacity)
+
+
+def _best_fit(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """Places the longest pieces first, each in the smallest gap that holds it."""
     open_by_gap: dict[int, list[list]] = {}
     for length in np.flatnonzero(counts)[::-1].tolist():
         left = int(counts[length])
@@ -121,7 +156,7 @@ def _plan(length_counts: dict[int, int], capacity: int, most: int) -> list[tuple
                 open_by_gap[gap].append([held, times - used])
             open_by_gap.setdefault(gap - length, []).append([(*held, length), used])
             left -= used
-    return plan + [(held, times) for bins in open_by_gap.values() for held, times in bins]
+    return [(held, times) for bins in open_by_gap.values() for held, times in bins]
 
 
 def _places(plan: list[tuple[tuple[int, ...], int]], capacity: int) -> tuple[np.ndarray, ...]:
