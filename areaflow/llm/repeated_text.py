@@ -7,11 +7,14 @@ An anchor's range is all strings that it is the anchor of.
 1. Anchors fall into buckets by their q-gram.
 2. A bucket is refined by the identifiers of the q-grams at later offsets of the range. In a
    refined bucket, every range but the earliest one repeats as a whole.
-3. Where a bucket splits, the earliest ranges of its parts are refined again, string by
-   string, with the same identifiers, and all strings but the earliest are repeats. The ranges
-   of a small bucket are compared in one task. A bucket of more than ``MOST_HELD`` ranges, such
-   as that of a phrase with other text around it in very many documents, is dealt out by the
-   identifiers of its strings and read in their order, so that no task holds it.
+3. Where a bucket splits, the earliest ranges of its parts are refined by the q-grams next to
+   the anchor. Every string holds the one before it or the one after it, so a range that shares
+   neither with another has no string in common with any.
+4. The others are refined again, string by string, with the same identifiers, and all strings but
+   the earliest are repeats. The ranges of a small bucket are compared in one task. A bucket of
+   more than ``MOST_HELD`` ranges, such as that of a phrase with other text around it in very many
+   documents, skips step 3, is dealt out by the identifiers of its strings and read in their
+   order, so that no task holds it.
 
 Repeats within a task are settled there, so that text copied very often sends one row per task.
 
@@ -41,6 +44,9 @@ BYTE_VALUES = np.random.default_rng(7).integers(0, 1 << 64, 256, dtype=np.uint64
 FACTORS = np.random.default_rng(8).integers(0, 1 << 63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 HIGH = np.uint64(0xFFFFFFFF00000000)
 LOW = np.uint64(0xFFFFFFFF)
+#: Places hold, from the lowest bit: a mark, the number of strings less one (7 bits), two sides (12 bits each), the start.
+SIDES = (8, 20)
+START = 32
 
 
 def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -104,13 +110,24 @@ def _joined(parts: list[tuple[bytes, int, int]]) -> tuple[np.ndarray, np.ndarray
             np.cumsum([len(d) for d in data]))
 
 
+def _sides(ids: np.ndarray, anchor: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Short identifiers of the q-grams before and after each anchor, as bits of a place; 0 if no string needs that side.
+
+    A string that starts at least a q-gram before its anchor holds the q-gram before it, any other the one after it.
+    """
+    out = np.zeros(len(anchor), dtype=np.int64)
+    for shift, at, needed in zip(SIDES, (anchor - GRAM, anchor + GRAM), (anchor - first >= GRAM, anchor - last < GRAM), strict=True):
+        out[needed] |= (ids[at[needed]] % np.uint64(4095)).astype(np.int64) + 1 << shift
+    return out
+
+
 def _same_as_before(*columns: np.ndarray) -> np.ndarray:
     """Which rows equal the one before them, as the places of a repeated row do."""
     return np.concatenate([[False], np.logical_and.reduce([c[1:] == c[:-1] for c in columns])])
 
 
 def _ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per anchor. ``place`` holds the range's start, its number of strings less one, and whether it is settled."""
+    """One row per anchor. ``place`` holds the range's start, sides and number of strings less one, and whether it is settled."""
     for batch in batches:
         doc_ids = batch["doc_id"].to_numpy()
         found = []
@@ -127,7 +144,8 @@ def _ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             part = np.searchsorted(ends, first, side="right")
             start = first - np.concatenate([[0], ends])[part] + offsets[part]
             found.append((ids[anchor[first]] >> np.uint64(33), _refined(ids, first, last),
-                          doc_ids[numbers[part]], start << 8 | last - first << 1))
+                          doc_ids[numbers[part]],
+                          start << START | _sides(ids, anchor[first], first, last) | last - first << 1))
         if not found:
             continue
         bucket, refined, doc_id, place = map(np.concatenate, zip(*found, strict=True))
@@ -167,8 +185,22 @@ def _settled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carried, asked = rows.iloc[[np.flatnonzero(earliest)[-1]]], bool(splits[-1])
 
 
+def _sharing_a_side(rows: pd.DataFrame) -> pd.DataFrame:
+    """The ranges that share a q-gram next to the anchor with another of their bucket, and all of large buckets."""
+    bucket, place = rows["bucket"].to_numpy().astype(np.int64), rows["place"].to_numpy()
+    shared = place & 1 == 1
+    for shift in SIDES:
+        side = place >> shift & 4095
+        _, number, times = np.unique(bucket << 12 | side, return_inverse=True, return_counts=True)
+        shared |= (side > 0) & (times[number] > 1)
+    return rows[shared]
+
+
 def _with_large_marked(found: Iterator[pd.DataFrame], most_held: int) -> Iterator[pd.DataFrame]:
-    """``found``, with the lowest bit of ``place`` set where a bucket has over ``most_held`` ranges to refine again."""
+    """``found`` without ranges that share no string with others of their bucket.
+
+    The lowest bit of ``place`` is set where a bucket has over ``most_held`` ranges to refine again.
+    """
     held, large = None, None  # the ranges of the last bucket so far, or that bucket if it is known to be large
     for rows in found:
         if rows.empty or rows["bucket"].iloc[0] is None:
@@ -181,13 +213,13 @@ def _with_large_marked(found: Iterator[pd.DataFrame], most_held: int) -> Iterato
         marked[0] |= bucket[0] == large
         rows = rows.assign(place=rows["place"].to_numpy() | marked[group])
         if marked[-1]:
-            yield rows
+            yield _sharing_a_side(rows)
             held, large = None, bucket[-1]
         else:
-            yield rows[group < group[-1]]
+            yield _sharing_a_side(rows[group < group[-1]])
             held, large = rows[group == group[-1]], None
     if held is not None:
-        yield held
+        yield _sharing_a_side(held)
 
 
 def _strings(context: list[bytes], doc_id: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -227,7 +259,7 @@ def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if asks is not None and len(asks):
                 data = (text or "").encode("utf-8", "replace")
                 for ask in asks:
-                    start, more = ask["place"] >> 8, (ask["place"] & 255) >> 1
+                    start, more = ask["place"] >> START, (ask["place"] & 255) >> 1
                     (large if ask["place"] & 1 else small).append(
                         (ask["bucket"], doc_id, start, data[start:start + more + LENGTH]))
         if small:
@@ -308,7 +340,7 @@ def repeated_spans(documents: DataFrame, most_held: int = MOST_HELD) -> DataFram
 
 def _merged(places: np.ndarray | None, spans: list | None) -> list[tuple[int, int]]:
     """Maximal runs of removed bytes."""
-    found = [(p >> 8, (p >> 8) + ((p & 255) >> 1) + LENGTH) for p in (places.tolist() if places is not None else [])]
+    found = [(p >> START, (p >> START) + ((p & 255) >> 1) + LENGTH) for p in (places.tolist() if places is not None else [])]
     found += [(s["start"], s["stop"]) for s in (spans if spans is not None else [])]
     runs: list[tuple[int, int]] = []
     for start, stop in sorted(found):

@@ -95,6 +95,19 @@ def test_repeated_bytes_equal_brute_force(documents, empty, texts):
     assert repeated_text.repeat_report(empty).count() == 0
 
 
+@pytest.mark.parametrize("shared", [99, 100, 101, 131, 180])
+def test_strings_shared_at_either_side_of_an_anchor_are_found(spark, shared):
+    rng = random.Random(shared)
+    texts = []
+    for _ in range(60):
+        passage = "".join(rng.choices("abcdefgh ", k=shared))
+        for _ in range(rng.choice([2, 2, 3])):
+            before, after = ("".join(rng.choices("stuvwxyz ", k=rng.randint(0, 150))) for _ in "ab")
+            texts.append(before + passage + after)
+    report = repeated_text.repeat_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4))
+    assert {r.doc_id: r.kept_sha256 for r in report.collect()} == _without_repeats(texts)
+
+
 def test_phrases_in_many_documents_are_not_held_in_one_task(spark, monkeypatch):
     rng = random.Random(5)
     phrases = ["".join(rng.choices("abcdefgh ", k=k)) for k in (60, 99, 130)]
