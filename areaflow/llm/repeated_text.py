@@ -313,15 +313,14 @@ def _repeated_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         yield repeats(pd.concat(kept))
 
 
-def repeated_spans(documents: DataFrame, most_held: int = MOST_HELD) -> DataFrame:
-    """(doc_id, text, rest, places, spans): the repeated bytes of every document, still overlapping and in no order.
+def repeated_spans(texts: DataFrame, most_held: int = MOST_HELD) -> DataFrame:
+    """``texts`` with places and spans: the repeated bytes of every document, still overlapping and in no order.
 
     ``places`` are packed ranges and ``spans`` are (start, stop); ``_merged`` puts them together.
-    ``rest`` holds all columns but the text.
+    Pass doc_id, text and only such other columns as are read from the result, so that the texts are
+    shuffled once for both joins.
     """
-    rest = F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != "text"))
-    texts = documents.select("doc_id", "text", rest.alias("rest"))
-    anchors = documents.where("doc_id is not null").select("doc_id", "text").mapInPandas(_ranges, "bucket int, refined long, doc_id long, place long")
+    anchors = texts.where("doc_id is not null").select("doc_id", "text").mapInPandas(_ranges, "bucket int, refined long, doc_id long, place long")
     found = (anchors.repartition("bucket").sortWithinPartitions("bucket", "refined", "doc_id", "place")
              .mapInPandas(lambda batches: _with_large_marked(_settled(batches), most_held),
                           "doc_id long, place long, bucket int"))
@@ -368,7 +367,7 @@ def _removal() -> Column:
 
 def without_repeats(documents: DataFrame, most_held: int = MOST_HELD) -> DataFrame:
     """One row per document: doc_id, n_bytes, the bytes that are left (kept) and the runs that were removed."""
-    return repeated_spans(documents, most_held).select(
+    return repeated_spans(documents.select("doc_id", "text"), most_held).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), _removal().alias("r")
     ).select("doc_id", "n_bytes", "r.kept", "r.removed")
 
@@ -384,7 +383,8 @@ def _as_text(data: Column | str) -> Column:
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """``documents`` with the repeated bytes taken out of their texts."""
-    cleaned = repeated_spans(documents).select("rest", _removal().alias("r")).select("rest", _as_text("r.kept").alias("text"))
+    rest = F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != "text"))
+    cleaned = repeated_spans(documents.select("doc_id", "text", rest.alias("rest"))).select("rest", _removal().alias("r")).select("rest", _as_text("r.kept").alias("text"))
     return cleaned.select(*(F.col("text") if c == "text" else F.col(f"rest.`{c}`") for c in documents.columns))
 
 
