@@ -167,7 +167,7 @@ def chosen_trade_items(answers: DataFrame) -> DataFrame:
 
 
 def _priced(items: DataFrame) -> DataFrame:
-    price = plain_long(F.regexp_replace("deal_amount", f"[,{UNICODE_WHITESPACE}]", ""))
+    price = plain_long(F.translate("deal_amount", f",{UNICODE_WHITESPACE}", ""))
     return items.withColumn("price", price).filter(F.col("price").isNotNull())
 
 

@@ -45,10 +45,11 @@ def _without_gaps(monthly: DataFrame, first_year: int, last_year: int) -> DataFr
     """``monthly`` with value 0 in the months that a series of the period lacks."""
     inside = monthly.filter(F.col("month").between(first_year * 100 + 1, last_year * 100 + 12))
     months = F.array(*(F.lit(y * 100 + m) for y in range(first_year, last_year + 1) for m in range(1, 13)))
-    absent = (inside.groupBy("district", "measure").agg(F.collect_list("month").alias("present"))
-              .select("district", "measure", F.explode(F.array_except(months, "present")).alias("month"),
-                      F.lit(0.0).alias("value")))
-    return inside.unionByName(absent)
+    series = inside.groupBy("district", "measure").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "value"))).alias("by_month"))
+    value = F.when(F.map_contains_key("by_month", F.col("month")), F.try_element_at("by_month", F.col("month"))).otherwise(0.0)
+    return (series.select("district", "measure", "by_month", F.explode(months).alias("month"))
+            .select("district", "measure", "month", value.alias("value")))
 
 
 def district_trends(flows: DataFrame, trades: DataFrame, districts: DataFrame, answers: DataFrame,
@@ -59,8 +60,9 @@ def district_trends(flows: DataFrame, trades: DataFrame, districts: DataFrame, a
     """
     moved = monthly_net_movement(flows).select("district", "month", F.inline(F.array(*(
         F.struct(F.lit(side).alias("measure"), F.col(side).cast("double").alias("value")) for side in ("inflow", "outflow")))))
-    per_code = trades.groupBy("district_code", plain_int("deal_date").alias("month")).agg(F.count(F.lit(1)).alias("n"))
-    sold = (attach_district(per_code, districts).filter(F.col("district").isNotNull()).groupBy("district", "month")
+    per_code = trades.groupBy("district_code", "deal_date").agg(F.count(F.lit(1)).alias("n"))
+    sold = (attach_district(per_code, districts).filter(F.col("district").isNotNull())
+            .groupBy("district", plain_int("deal_date").alias("month"))
             .agg(F.sum("n").cast("double").alias("value")).withColumn("measure", F.lit("sales")))
     prices = monthly_median_prices(answers, districts).select(
         "district", "month", F.col("median_price").alias("value"), F.lit("price").alias("measure"))
