@@ -68,11 +68,12 @@ def send_requests(requests: DataFrame, columns: list[str], transport_factory: Ca
 
     Each portion is written before the next one is sent, with all attempts of a request in one
     file. So the landed attempts are the ledger of what is done: a run that was stopped keeps its
-    finished portions and, started again, sends only what is open. ``extra`` may carry more
+    finished portions and, started again, sends only what is open. A request that is planned
+    twice, such as for two names of one district, is sent once. ``extra`` may carry more
     columns per request for a transport that needs them.
     """
     spark, schema = requests.sparkSession, _attempts(requests, columns)
-    rest = computed_once(open_requests(requests, columns, landing))
+    rest = computed_once(open_requests(requests, columns, landing).dropDuplicates(columns))
     portions = -(-rest.count() // portion)
     for number in range(portions):
         some = rest.where(F.pmod(F.xxhash64(*columns), F.lit(portions)) == number)
